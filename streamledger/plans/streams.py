@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from streamledger.operators import orders
 from streamledger.plans.common import table_path
-from streamledger.schemas import CUSTOMER_TABLE, ROUTED_TABLE
+from streamledger.schemas import AUDIT_TABLE, CUSTOMER_TABLE, LIVE_ORDERS_TABLE, ROUTED_TABLE
 from streamledger.session import fresh_dir, prepare
 from streamledger.sinks import tables
 from streamledger.sources import topics
 from streamledger.streaming import jobs
 from streamledger.streaming.speed_layer import (
+    DECISIONS,
+    LIVE_BY_ID,
     SpeedLayerPaths,
     final_archive,
     pane_log,
@@ -78,7 +80,7 @@ def _route_topic(
         f"{work}/checkpoint-{fmt}",
     )
     parts = [
-        jobs.read_batch_table(spark, t).select(F.lit(r).alias("route"), "*")
+        jobs.read_batch_table(spark, t, ROUTED_TABLE).select(F.lit(r).alias("route"), "*")
         for r, t in (("adult", adult), ("young", young))
     ]
     return parts[0].unionByName(parts[1])
@@ -125,7 +127,7 @@ def load_customers(
     jobs.create_batch_table(spark, table, CUSTOMER_TABLE)
     stream = topics.scan_from(_topic(spark, folder, "customer_attr_msgs"), start)
     jobs.run(stream, jobs.load_customers_batch(table, f"{work}/quarantine"), f"{work}/checkpoint")
-    return jobs.read_batch_table(spark, table)
+    return jobs.read_batch_table(spark, table, CUSTOMER_TABLE)
 
 
 def message_audit_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +136,7 @@ def message_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{work}/audit"
     for topic in ["customer_attr_msgs", "customer_proto_msgs", "customer_avro_msgs", "order_msgs"]:
         jobs.run(_topic(spark, folder, topic), jobs.audit_batch(table, topic), f"{work}/checkpoint-{topic}")
-    return jobs.read_batch_table(spark, table)
+    return jobs.read_batch_table(spark, table, AUDIT_TABLE)
 
 
 # ---- order speed layer ----------------------------------------------------------
@@ -189,7 +191,8 @@ def late_panes(spark: SparkSession, folder: str) -> DataFrame:
 def late_order_drop(spark: SparkSession, folder: str) -> DataFrame:
     """(message_id, window_start, window_end, kept) of every decodable order."""
     paths = _speed_layer(spark, folder, record_decisions=True)
-    return spark.read.parquet(paths.decisions).select("message_id", "window_start", "window_end", "kept")
+    decisions = jobs.read_batch_table(spark, paths.decisions, DECISIONS)
+    return decisions.select("message_id", "window_start", "window_end", "kept")
 
 
 def late_drop_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,20 +221,23 @@ def order_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
     for branch in ("archive", "live"):
         jobs.run(_topic(spark, folder, "order_msgs"), receipts(branch), f"{work}/checkpoint-{branch}")
-    parts = [jobs.read_batch_table(spark, f"{work}/{b}") for b in ("archive", "live")]
+    parts = [
+        jobs.read_batch_table(spark, f"{work}/{b}", "branch string, message_id string, type string")
+        for b in ("archive", "live")
+    ]
     return parts[0].unionByName(parts[1])
 
 
 def current_order_count(spark: SparkSession, folder: str) -> DataFrame:
     """(order_count, order_count_text) of the live table after the speed layer ran."""
     paths = _speed_layer(spark, folder)
-    return orders.current_count(jobs.read_batch_table(spark, paths.live_table))
+    return orders.current_count(jobs.read_batch_table(spark, paths.live_table, LIVE_ORDERS_TABLE))
 
 
 def live_orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Live rows merged by id, from the per-batch summaries the live branch keeps."""
     paths = _speed_layer(spark, folder)
-    parts = spark.read.parquet(f"{paths.work}/live_by_id")
+    parts = jobs.read_batch_table(spark, paths.live_by_id, LIVE_BY_ID)
     merged = parts.groupBy("id").agg(
         F.max("update_ms").alias("update_ms"), F.sum("messages").cast("bigint").alias("messages")
     )

@@ -21,8 +21,9 @@ def _is_path(table: str) -> bool:
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     if _is_path(table):
+        # With a schema given, Spark only checks that the folder exists.
         try:
-            spark.read.parquet(table).schema
+            spark.read.schema("present int").parquet(table)
             return True
         except Exception:
             return False

@@ -135,7 +135,13 @@ def create_batch_table(spark: SparkSession, table: str, schema: str) -> None:
     ).parquet(table)
 
 
-def read_batch_table(spark: SparkSession, table: str) -> DataFrame:
+def read_batch_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Rows of a batch-partitioned table without the batch id.
+
+    ``schema`` (without batch_id) lets an empty table be read too.
+    """
+    if schema is not None:
+        return spark.read.schema(schema + ", batch_id bigint").parquet(table).drop("batch_id")
     return spark.read.parquet(table).drop("batch_id")
 
 
