@@ -32,6 +32,11 @@ def scan_archive(spark: SparkSession, root: str, pattern: str | None = None) ->
     (file_name, value), one row per line, line endings removed.
     """
     path = root if pattern is None else f"{root.rstrip('/')}/{pattern}"
+    try:
+        # A schema makes Spark only check that the folder exists.
+        spark.read.schema("value string").text(root)
+    except Exception:
+        return spark.createDataFrame([], "file_name string, value string")
     lines = spark.read.option("basePath", root).text(path)
     if "file_name" in lines.columns:
         return lines.select(F.col("file_name").cast("string"), "value")
