@@ -14,6 +14,56 @@ from pyspark.sql import functions as F
 from streamledger.operators import ingest, routing
 from streamledger.plans.common import read
 
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# over attribute customers. The age must be an optional sign and ASCII
+# digits within 32 bits; the country test folds case per character.
+_ATTRIBUTE_CUSTOMERS = """
+WITH a AS (
+  SELECT message_id, attributes['first_name'] AS first_name,
+         attributes['last_name'] AS last_name, attributes['country'] AS country,
+         attributes['age'] AS age_text
+  FROM customer_attr_msgs
+), d AS (
+  SELECT *, CASE WHEN regexp_full_match(age_text, '[+-]?[0-9]+')
+                  AND TRY_CAST(age_text AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+                 THEN CAST(age_text AS INTEGER) END AS age
+  FROM a
+)"""
+_RESIDENT = (
+    "length(country) = 7 AND "
+    "lower(upper(replace(replace(country, 'İ', 'i'), 'ı', 'i'))) = 'ukraine'"
+)
+
+ATTRIBUTE_CUSTOMERS_SQL = _ATTRIBUTE_CUSTOMERS + """
+SELECT message_id, first_name, last_name, country, age,
+       CASE WHEN age IS NOT NULL THEN NULL
+            WHEN age_text IS NULL THEN 'age attribute missing'
+            ELSE 'age is not a 32-bit integer' END AS error
+FROM d"""
+
+RESIDENTS_SQL = _ATTRIBUTE_CUSTOMERS + f"""
+SELECT message_id, first_name, last_name, country, age
+FROM d WHERE age IS NOT NULL AND {_RESIDENT}"""
+
+AGE_ROUTES_SQL = _ATTRIBUTE_CUSTOMERS + """
+SELECT CASE WHEN age > 18 THEN 'adult' ELSE 'young' END AS route,
+       message_id, first_name, last_name, country, age
+FROM d WHERE age IS NOT NULL"""
+
+CUSTOMER_ROWS_SQL = _ATTRIBUTE_CUSTOMERS + """
+SELECT first_name, last_name, CAST(age AS BIGINT) AS age
+FROM d WHERE age IS NOT NULL"""
+
+ROUTED_ROWS_SQL = _ATTRIBUTE_CUSTOMERS + f"""
+SELECT CASE WHEN age > 18 THEN 'adult' ELSE 'young' END AS route,
+       first_name, last_name, country, age
+FROM d WHERE age IS NOT NULL AND {_RESIDENT}"""
+
+LEGACY_ROUTED_ROWS_SQL = _ATTRIBUTE_CUSTOMERS + f"""
+SELECT CASE WHEN age > 18 THEN 'adult' ELSE 'young' END AS route,
+       first_name, last_name, last_name AS country, age
+FROM d WHERE age IS NOT NULL AND {_RESIDENT}"""
+
 CUSTOMER_TOPICS = {
     "customer_attr_msgs": "attributes",
     "customer_proto_msgs": "protobuf",

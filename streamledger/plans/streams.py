@@ -29,6 +29,17 @@ from streamledger.streaming.speed_layer import (
     run_to_end,
 )
 
+# Reference SQL (DuckDB) for the topic reads.
+ORDER_TOPIC_SQL = "SELECT message_id, publish_time, data, attributes FROM order_msgs"
+
+ATTRIBUTE_TOPIC_FROM_START_SQL = """
+SELECT message_id, publish_time, data, attributes FROM customer_attr_msgs
+WHERE publish_time >= TIMESTAMPTZ '2024-03-15 00:00:00+00'"""
+
+FIRST_DELIVERIES_SQL = """
+SELECT message_id, publish_time, data, attributes FROM order_msgs
+QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY publish_time) = 1"""
+
 CUSTOMER_TOPICS = {
     "customer_attr_msgs": "attributes",
     "customer_proto_msgs": "protobuf",
