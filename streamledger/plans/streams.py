@@ -241,13 +241,13 @@ def order_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_order_count(spark: SparkSession, folder: str) -> DataFrame:
     """(order_count, order_count_text) of the live table after the speed layer ran."""
-    paths = _speed_layer(spark, folder)
+    paths = _speed_layer(spark, folder, branches=("live",))
     return orders.current_count(jobs.read_batch_table(spark, paths.live_table, LIVE_ORDERS_TABLE))
 
 
 def live_orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Live rows merged by id, from the per-batch summaries the live branch keeps."""
-    paths = _speed_layer(spark, folder)
+    paths = _speed_layer(spark, folder, branches=("live",))
     parts = jobs.read_batch_table(spark, paths.live_by_id, LIVE_BY_ID)
     merged = parts.groupBy("id").agg(
         F.max("update_ms").alias("update_ms"), F.sum("messages").cast("bigint").alias("messages")
