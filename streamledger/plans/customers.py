@@ -133,17 +133,34 @@ def decoded_customers(spark: SparkSession, folder: str, topic: str) -> DataFrame
     return decoder(env, keep=["message_id", "publish_time", "data", "attributes"])
 
 
-def customer_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Undecodable customer messages of all three formats, with topic and reason."""
-    parts = []
+def customer_message_rejects(
+    spark: SparkSession, folder: str, quarantine: str | None = None, valid_out: str | None = None
+) -> DataFrame:
+    """Undecodable customer messages of all three formats, with topic and reason.
+
+    Each topic is decoded once: rejects are appended to the ``quarantine``
+    table and the valid customers keep flowing to ``valid_out/<topic>``
+    (fresh folders by default). Returns the quarantine table as written.
+    """
+    from streamledger.schemas import REJECTS_TABLE
+    from streamledger.session import fresh_dir
+    from streamledger.sinks import tables
+
+    work = fresh_dir(spark, "customer-rejects")
+    quarantine = quarantine or f"{work}/quarantine"
+    valid_out = valid_out or f"{work}/customers"
+    tables.create_table(spark, quarantine, REJECTS_TABLE)
     for topic in CUSTOMER_TOPICS:
-        _, rejects = ingest.split_rejects(decoded_customers(spark, folder, topic))
-        parts.append(
-            rejects.select(
-                F.lit(topic).alias("topic"), "message_id", "publish_time", "data", "attributes", "reason"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        decoded = decoded_customers(spark, folder, topic).persist()
+        try:
+            valid, rejects = ingest.split_rejects(decoded)
+            tables.append_existing(rejects.select(F.lit(topic).alias("topic"), "*"), quarantine)
+            valid.select("message_id", "first_name", "last_name", "country", "age").write.mode(
+                "append"
+            ).parquet(f"{valid_out}/{topic}")
+        finally:
+            decoded.unpersist()
+    return tables.read_table(spark, quarantine)
 
 
 def routed_all_formats(spark: SparkSession, folder: str) -> DataFrame:

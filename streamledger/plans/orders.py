@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from streamledger.functions.columns import base64_line
 from streamledger.operators import ingest, orders
 from streamledger.plans.common import read
+from streamledger.session import fresh_dir
+from streamledger.sinks import tables
 
 
 def ingest_protobuf_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +25,26 @@ def valid_orders(spark: SparkSession, folder: str, keep: list[str] | None = None
     return valid
 
 
-def order_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Order messages whose payload is not a valid order, envelope kept."""
+ORDER_REJECTS = (
+    "message_id string, publish_time timestamp, data binary, "
+    "attributes map<string,string>, reason string"
+)
+
+
+def order_message_rejects(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Order messages whose payload is not a valid order, envelope kept.
+
+    Appended to the ``quarantine`` table (fresh by default) and returned as written.
+    """
+    quarantine = quarantine or f"{fresh_dir(spark, 'order-quarantine')}/rejects"
     env = read(spark, folder, "order_msgs")
     decoded = ingest.decode_orders(env, keep=["message_id", "publish_time", "data", "attributes"])
     _, rejects = ingest.split_rejects(decoded)
-    return rejects.select("message_id", "publish_time", "data", "attributes", "reason")
+    tables.append_create(
+        rejects.select("message_id", "publish_time", "data", "attributes", "reason"),
+        quarantine, ORDER_REJECTS,
+    )
+    return tables.read_table(spark, quarantine)
 
 
 def order_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +76,37 @@ def order_type_filter(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("message_id", "type", "state", "created", "amount", "id", "update")
 
 
-def live_order_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, updated) live rows of ORDER messages; one row per message."""
-    return orders.live_rows(valid_orders(spark, folder, keep=[]))
+def live_order_rows(
+    spark: SparkSession, folder: str, live_table: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """(id, updated) live rows of ORDER messages; one row per message.
+
+    Rows are appended to ``live_table``, which must exist (a fresh one is
+    created when none is named); undecodable messages and updates outside
+    years 1-9999 go to ``quarantine`` with a reason. Returns the live table.
+    """
+    from streamledger.schemas import LIVE_ORDERS_TABLE
+
+    work = fresh_dir(spark, "live-orders")
+    if live_table is None:
+        live_table = f"{work}/live_orders"
+        tables.create_table(spark, live_table, LIVE_ORDERS_TABLE)
+    quarantine = quarantine or f"{work}/quarantine"
+    env = read(spark, folder, "order_msgs")
+    decoded = ingest.decode_orders(env, keep=["message_id", "publish_time", "data", "attributes"]).persist()
+    try:
+        valid, rejects = ingest.split_rejects(decoded)
+        judged = orders.live_rows_with_errors(orders.order_type_filter(valid))
+        tables.append_existing(judged.where(F.col("__live_error").isNull()).select("id", "updated"), live_table)
+        out_of_range = judged.where(F.col("__live_error").isNotNull()).select(
+            "message_id", "publish_time", "data", "attributes", F.col("__live_error").alias("reason"))
+        tables.append_create(
+            rejects.select("message_id", "publish_time", "data", "attributes", "reason").unionByName(out_of_range),
+            quarantine, ORDER_REJECTS,
+        )
+    finally:
+        decoded.unpersist()
+    return tables.read_table(spark, live_table)
 
 
 def live_orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:

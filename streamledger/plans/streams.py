@@ -22,7 +22,6 @@ from streamledger.sources import topics
 from streamledger.streaming import jobs
 from streamledger.streaming.speed_layer import (
     DECISIONS,
-    LIVE_BY_ID,
     SpeedLayerPaths,
     final_archive,
     pane_log,
@@ -246,15 +245,10 @@ def current_order_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Live rows merged by id, from the per-batch summaries the live branch keeps."""
-    paths = _speed_layer(spark, folder, branches=("live",))
-    parts = jobs.read_batch_table(spark, paths.live_by_id, LIVE_BY_ID)
-    merged = parts.groupBy("id").agg(
-        F.max("update_ms").alias("update_ms"), F.sum("messages").cast("bigint").alias("messages")
-    )
-    from streamledger.functions.columns import iso_millis
+    """Live rows merged by id into a keyed live-state table."""
+    from streamledger.streaming.speed_layer import compact_live_state
 
-    return merged.select("id", "update_ms", iso_millis(F.col("update_ms")).alias("updated"), "messages")
+    return compact_live_state(spark, _speed_layer(spark, folder, branches=("live",)))
 
 
 def archive_replay_roundtrip(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:

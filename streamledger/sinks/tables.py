@@ -9,6 +9,8 @@ silently create it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 class MissingTableError(RuntimeError):
@@ -61,8 +63,8 @@ def append_existing(rows: DataFrame, table: str) -> None:
 def append_create(rows: DataFrame, table: str, schema: str) -> None:
     """Create the table from ``schema`` when missing, then append."""
     create_table(rows.sparkSession, table, schema)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    typed = rows.selectExpr(*[f"CAST({c} AS {t.strip().split(' ', 1)[1]}) AS {c}" for c, t in zip(cols, schema.split(","))])
+    fields = DataType.fromDDL(schema).fields
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
     append_existing(typed, table)
 
 
@@ -72,5 +74,6 @@ def overwrite_batch(rows: DataFrame, table: str, batch_column: str) -> None:
     The table is partitioned by ``batch_column``; a replayed batch replaces
     its own partition instead of adding rows again.
     """
-    rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy(batch_column).parquet(table)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        batch_column
+    ).parquet(table)

@@ -110,11 +110,10 @@ def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
     With ``mode="overwrite"`` only the files present in ``lines`` are
     replaced (dynamic partition overwrite), so a replayed write is harmless.
     """
-    spark = lines.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         lines.select("file_name", "value")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .text(root)
     )

@@ -30,10 +30,10 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     The table is a Parquet folder partitioned by ``batch_id``; the batch's
     partition is replaced, never appended twice.
     """
-    rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(table)
     )
