@@ -49,6 +49,41 @@ def subscribe(
     return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
 
 
+def subscribe_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Envelopes of a Kafka topic, where the Kafka connector is installed.
+
+    The record's topic, partition and offset form the message id (stable
+    across redeliveries of the same record), the record timestamp is the
+    publish time, the value is the payload and headers become attributes.
+    As with folder topics, the writer's checkpoint is the subscription.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", "true")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    records = reader.load()
+    headers = F.transform(
+        F.col("headers"), lambda h: F.struct(h["key"], h["value"].cast("string"))
+    )
+    return records.select(
+        F.concat_ws("-", "topic", "partition", "offset").alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").alias("data"),
+        F.when(F.size("headers") > 0, F.map_from_entries(headers)).alias("attributes"),
+    )
+
+
 def scan_from(stream: DataFrame, start: dt.datetime | None) -> DataFrame:
     """Only envelopes published at or after ``start``, as a fresh reader sees them."""
     if start is None:
