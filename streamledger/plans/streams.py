@@ -176,11 +176,26 @@ def accumulating_panes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pane_firings(log: DataFrame) -> DataFrame:
+    """Pane log with each window's running row count: its estimate at that firing.
+
+    The log holds one row per window and firing, so this window is small.
+    """
+    from pyspark.sql import Window
+
+    fired = log.where(F.col("timing") != "DROPPED")
+    running = Window.partitionBy("window_start").orderBy("batch_id", "pane_index").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return fired.select(
+        "window_start", "window_end", "pane_index", "timing", "rows",
+        F.sum("rows").over(running).cast("bigint").alias("running_rows"), "batch_id",
+    )
+
+
 def _panes(spark: SparkSession, folder: str, timing: str) -> DataFrame:
     log = pane_log(spark, _speed_layer(spark, folder))
-    return log.where(F.col("timing") == timing).select(
-        "window_start", "window_end", "pane_index", "timing", "rows", "batch_id"
-    )
+    return pane_firings(log).where(F.col("timing") == timing)
 
 
 def early_panes(spark: SparkSession, folder: str) -> DataFrame:

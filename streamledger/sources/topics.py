@@ -72,7 +72,11 @@ def subscribe_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    records = reader.load()
+    return kafka_envelopes(reader.load())
+
+
+def kafka_envelopes(records: DataFrame) -> DataFrame:
+    """Kafka records (topic, partition, offset, timestamp, value, headers) as envelopes."""
     headers = F.transform(
         F.col("headers"), lambda h: F.struct(h["key"], h["value"].cast("string"))
     )
