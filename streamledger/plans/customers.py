@@ -170,3 +170,21 @@ def routed_all_formats(spark: SparkSession, folder: str) -> DataFrame:
         valid, _ = ingest.split_rejects(decoded_customers(spark, folder, topic))
         parts.append(routing.route_customers(valid).select(F.lit(fmt).alias("format"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def reject_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """(topic, reason, rejects): undecodable messages per topic and reason.
+
+    The data-quality view of the ingestion: every envelope table is decoded
+    by its format and its rejects are counted by reason.
+    """
+    parts = []
+    for topic in CUSTOMER_TOPICS:
+        _, rejects = ingest.split_rejects(decoded_customers(spark, folder, topic))
+        parts.append(rejects.select(F.lit(topic).alias("topic"), "reason"))
+    orders_env = read(spark, folder, "order_msgs")
+    _, order_rejects = ingest.split_rejects(ingest.decode_orders(orders_env, keep=[]))
+    parts.append(order_rejects.select(F.lit("order_msgs").alias("topic"), "reason"))
+    return reduce(DataFrame.unionByName, parts).groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("rejects")
+    )

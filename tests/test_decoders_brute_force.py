@@ -69,3 +69,68 @@ def test_archive_replay_counts(spark, folder):
             expected[o[0]] += 1
     got = {r.type: r["count"] for r in archive.count_rows_with_launch_stamp(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def _orders_with_times(folder):
+    import datetime as dt
+
+    ids = column(folder, "order_msgs", "message_id")
+    times = column(folder, "order_msgs", "publish_time")
+    data = column(folder, "order_msgs", "data")
+    out = []
+    for i, t, d in zip(ids, times, data):
+        o = wire.order(d)
+        if o is not None:
+            t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            out.append((i, t.replace(minute=0, second=0, microsecond=0), o, d))
+    return out
+
+
+def test_hourly_counts_and_totals(spark, folder):
+    import math
+
+    counts, totals = collections.Counter(), collections.defaultdict(float)
+    for _, hour, o, _ in _orders_with_times(folder):
+        counts[(hour, o[0])] += 1
+        totals[(hour, o[0])] += o[3]
+    got = orders.hourly_order_amount_totals(spark, folder).collect()
+    assert len(got) == len(counts)
+    for r in got:
+        key = (r.window_start, r.type)
+        assert r.orders == counts[key]
+        want = totals[key]
+        assert (math.isnan(want) and math.isnan(r.amount_total)) or math.isclose(
+            r.amount_total, want, rel_tol=1e-9, abs_tol=1e-6)
+    by_hour = {(r.window_start, r.type): r["count"] for r in orders.hourly_order_counts_by_type(spark, folder).collect()}
+    assert by_hour == dict(counts)
+
+
+def test_live_rows_and_archive_lines(spark, folder):
+    import base64
+    import datetime as dt
+
+    rows = _orders_with_times(folder)
+    live = collections.Counter()
+    for _, _, o, _ in rows:
+        if o[0] == "ORDER" and -62135596800000 <= o[5] <= 253402300799999:
+            t = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=o[5])
+            live[(o[4], t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z")] += 1
+    got = collections.Counter((r.id, r.updated) for r in orders.live_order_rows(spark, folder).collect())
+    assert got == live
+    lines = collections.Counter((i, base64.b64encode(d).decode()) for i, _, _, d in rows)
+    got_lines = collections.Counter((r.message_id, r.value) for r in orders.archive_order_lines(spark, folder).collect())
+    assert got_lines == lines
+    kept = collections.Counter(i for i, _, o, _ in rows if o[0] == "ORDER")
+    assert collections.Counter(r.message_id for r in orders.order_type_filter(spark, folder).collect()) == kept
+
+
+def test_reject_counts_cover_every_reject(spark, folder):
+    from streamledger.plans import customers
+
+    got = collections.defaultdict(int)
+    for r in customers.reject_counts_by_topic(spark, folder).collect():
+        got[r.topic] += r.rejects
+    bad_orders = sum(1 for d in column(folder, "order_msgs", "data") if wire.order(d) is None)
+    bad_proto = sum(1 for d in column(folder, "customer_proto_msgs", "data") if wire.customer(d) is None)
+    assert got["order_msgs"] == bad_orders
+    assert got["customer_proto_msgs"] == bad_proto
