@@ -17,7 +17,6 @@ from streamledger.operators import orders
 from streamledger.plans.common import table_path
 from streamledger.schemas import AUDIT_TABLE, CUSTOMER_TABLE, LIVE_ORDERS_TABLE, ROUTED_TABLE
 from streamledger.session import fresh_dir, prepare
-from streamledger.sinks import tables
 from streamledger.sources import topics
 from streamledger.streaming import jobs
 from streamledger.streaming.speed_layer import (
@@ -275,7 +274,3 @@ def archive_replay_roundtrip(spark: SparkSession, folder: str, as_of: dt.datetim
         spark, table_path(folder, "order_msgs"), fresh_dir(spark, "roundtrip"), as_of=as_of
     )
     return result["counts"].select("type", "count")
-
-
-def ensure_table(spark: SparkSession, table: str, schema: str) -> None:
-    tables.create_table(spark, table, schema)

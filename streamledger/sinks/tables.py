@@ -66,14 +66,3 @@ def append_create(rows: DataFrame, table: str, schema: str) -> None:
     fields = DataType.fromDDL(schema).fields
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
     append_existing(typed, table)
-
-
-def overwrite_batch(rows: DataFrame, table: str, batch_column: str) -> None:
-    """Idempotent append of one micro-batch: rows carry their batch id.
-
-    The table is partitioned by ``batch_column``; a replayed batch replaces
-    its own partition instead of adding rows again.
-    """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        batch_column
-    ).parquet(table)
