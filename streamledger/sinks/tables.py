@@ -17,12 +17,13 @@ class MissingTableError(RuntimeError):
     """An append-only sink was pointed at a table that does not exist."""
 
 
-def _is_path(table: str) -> bool:
+def is_path(table: str) -> bool:
+    """A table named by a path (a Parquet folder) rather than by the catalog."""
     return "/" in table or ":" in table
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    if _is_path(table):
+    if is_path(table):
         # With a schema given, Spark only checks that the folder exists.
         try:
             spark.read.schema("present int").parquet(table)
@@ -37,14 +38,14 @@ def create_table(spark: SparkSession, table: str, schema: str) -> None:
     if table_exists(spark, table):
         return
     empty = spark.createDataFrame([], schema)
-    if _is_path(table):
+    if is_path(table):
         empty.write.mode("append").parquet(table)
     else:
         empty.write.format("parquet").saveAsTable(table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table) if _is_path(table) else spark.table(table)
+    return spark.read.parquet(table) if is_path(table) else spark.table(table)
 
 
 def append_existing(rows: DataFrame, table: str) -> None:
@@ -54,7 +55,7 @@ def append_existing(rows: DataFrame, table: str) -> None:
         raise MissingTableError(f"table {table} does not exist")
     target = read_table(spark, table).columns
     ordered = rows.select(*target)
-    if _is_path(table):
+    if is_path(table):
         ordered.write.mode("append").parquet(table)
     else:
         ordered.write.insertInto(table)

@@ -10,6 +10,7 @@ input file and no row is lost or repeated.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,26 @@ BatchFn = Callable[[DataFrame, int], None]
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Idempotent write of one micro-batch's rows into ``table``.
 
-    The table is a Parquet folder partitioned by ``batch_id``; the batch's
-    partition is replaced, never appended twice.
+    The table (a Parquet folder or a catalog table) is partitioned by
+    ``batch_id``; the batch's partition is replaced, never appended twice.
     """
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table)
-    )
+    if tables.is_path(table):
+        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(table)
+    else:
+        # A static partition spec replaces exactly this batch's partition.
+        spark = rows.sparkSession
+        columns = [c for c in spark.table(table).columns if c != "batch_id"]
+        view = f"batch_rows_{uuid.uuid4().hex}"
+        rows.select(*columns).createOrReplaceTempView(view)
+        try:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
+                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
+            )
+        finally:
+            spark.catalog.dropTempView(view)
 
 
 def start(
@@ -130,9 +141,11 @@ def create_batch_table(spark: SparkSession, table: str, schema: str) -> None:
     """Create an empty batch-partitioned table for a streaming job to append to."""
     if tables.table_exists(spark, table):
         return
-    spark.createDataFrame([], schema + ", batch_id bigint").write.mode("append").partitionBy(
-        "batch_id"
-    ).parquet(table)
+    writer = spark.createDataFrame([], schema + ", batch_id bigint").write.partitionBy("batch_id")
+    if tables.is_path(table):
+        writer.mode("append").parquet(table)
+    else:
+        writer.format("parquet").saveAsTable(table)
 
 
 def read_batch_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -140,6 +153,8 @@ def read_batch_table(spark: SparkSession, table: str, schema: str | None = None)
 
     ``schema`` (without batch_id) lets an empty table be read too.
     """
+    if not tables.is_path(table):
+        return spark.table(table).drop("batch_id")
     if schema is not None:
         return spark.read.schema(schema + ", batch_id bigint").parquet(table).drop("batch_id")
     return spark.read.parquet(table).drop("batch_id")

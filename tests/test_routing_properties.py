@@ -108,3 +108,42 @@ def test_attribute_decoding_of_table_rows(spark, sf0001):
         age = attrs.get("age")
         ok = age is not None and re.fullmatch(r"[+-]?[0-9]+", age) and -2**31 <= int(age) < 2**31
         assert (got[row["message_id"]].error is None) == bool(ok)
+
+
+def test_routing_into_catalog_tables(spark):
+    from streamledger.sinks import tables
+
+    schema = "first_name string, last_name string, country string, age int"
+    jobs.create_batch_table(spark, "routed_adult", schema)
+    jobs.create_batch_table(spark, "routed_young", schema)
+    assert tables.table_exists(spark, "routed_adult")
+    handle = jobs.routing_batch("attributes", "routed_adult", "routed_young")
+    env = envelopes(spark, "attributes")
+    first = env.where(F.col("message_id") < "m5")
+    second = env.where(F.col("message_id") >= "m5")
+    handle(first, 0)
+    handle(second, 1)
+    handle(first, 0)  # a replay of the first batch must leave the second alone
+    rows = sorted(
+        tuple(x) for r, t in (("adult", "routed_adult"), ("young", "routed_young"))
+        for x in jobs.read_batch_table(spark, t).select(F.lit(r), "*").collect()
+    )
+    assert rows == routed(spark, "attributes")
+
+
+def test_missing_target_table_fails(spark):
+    import pytest
+
+    from streamledger.sinks import tables
+
+    with pytest.raises(tables.MissingTableError):
+        jobs.require_tables(spark, "no_such_table")
+
+
+def test_path_batch_writes_replace_only_their_batch(spark):
+    table = f"{fresh_dir(spark, 'batches')}/t"
+    jobs.create_batch_table(spark, table, "x int")
+    jobs.write_batch(spark.createDataFrame([(1,), (2,)], "x int"), table, 0)
+    jobs.write_batch(spark.createDataFrame([(3,)], "x int"), table, 1)
+    jobs.write_batch(spark.createDataFrame([(1,), (2,)], "x int"), table, 0)
+    assert sorted(r.x for r in jobs.read_batch_table(spark, table, "x int").collect()) == [1, 2, 3]
