@@ -143,9 +143,11 @@ def message_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the four topics as text beside its attributes."""
     work = fresh_dir(spark, "audit")
     table = f"{work}/audit"
+    jobs.create_batch_table(spark, table, AUDIT_TABLE, scope="topic")
     for topic in ["customer_attr_msgs", "customer_proto_msgs", "customer_avro_msgs", "order_msgs"]:
         jobs.run(_topic(spark, folder, topic), jobs.audit_batch(table, topic), f"{work}/checkpoint-{topic}")
-    return jobs.read_batch_table(spark, table, AUDIT_TABLE)
+    audit = jobs.read_batch_table(spark, table, AUDIT_TABLE)
+    return audit.select("topic", "message_id", "publish_time", "text", "attributes")
 
 
 # ---- order speed layer ----------------------------------------------------------

@@ -25,29 +25,42 @@ from streamledger.sinks import tables
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, table: str, batch_id: int, scope: str | None = None) -> None:
     """Idempotent write of one micro-batch's rows into ``table``.
 
     The table (a Parquet folder or a catalog table) is partitioned by
     ``batch_id``; the batch's partition is replaced, never appended twice.
+    When several queries share one table, each numbers its batches from 0:
+    ``scope`` names a column (constant per query, such as the topic) that
+    comes before ``batch_id`` in the partition key, so one query's batch
+    never replaces another's.
     """
+    keys = ([scope] if scope else []) + ["batch_id"]
     if tables.is_path(table):
         tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet(table)
-    else:
-        # A static partition spec replaces exactly this batch's partition.
-        spark = rows.sparkSession
-        columns = [c for c in spark.table(table).columns if c != "batch_id"]
-        view = f"batch_rows_{uuid.uuid4().hex}"
-        rows.select(*columns).createOrReplaceTempView(view)
-        try:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
-                f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
-            )
-        finally:
-            spark.catalog.dropTempView(view)
+        writer.partitionBy(*keys).parquet(table)
+        return
+    # A static partition spec replaces exactly this batch's partition.
+    spark = rows.sparkSession
+    columns = [c for c in spark.table(table).columns if c not in keys]
+    spec = [f"batch_id = {int(batch_id)}"]
+    if scope:
+        value = rows.select(scope).distinct().collect()
+        if len(value) > 1:
+            raise ValueError(f"{scope} must be constant within a batch")
+        if not value:
+            return
+        spec.insert(0, f"`{scope}` = '{value[0][0]}'")
+    view = f"batch_rows_{uuid.uuid4().hex}"
+    rows.select(*columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(spec)}) "
+            f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def start(
@@ -137,11 +150,18 @@ def require_tables(spark: SparkSession, *names: str) -> None:
             raise tables.MissingTableError(f"table {name} does not exist")
 
 
-def create_batch_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty batch-partitioned table for a streaming job to append to."""
+def create_batch_table(
+    spark: SparkSession, table: str, schema: str, scope: str | None = None
+) -> None:
+    """Create an empty batch-partitioned table for a streaming job to append to.
+
+    ``scope`` (a column of ``schema``) is a leading partition key for tables
+    that several queries share; see ``write_batch``.
+    """
     if tables.table_exists(spark, table):
         return
-    writer = spark.createDataFrame([], schema + ", batch_id bigint").write.partitionBy("batch_id")
+    keys = ([scope] if scope else []) + ["batch_id"]
+    writer = spark.createDataFrame([], schema + ", batch_id bigint").write.partitionBy(*keys)
     if tables.is_path(table):
         writer.mode("append").parquet(table)
     else:
@@ -194,8 +214,15 @@ def audit_rows(stream: DataFrame, topic: str) -> DataFrame:
 
 
 def audit_batch(table: str, topic: str) -> BatchFn:
+    """foreachBatch function appending one topic's messages to the shared audit table.
+
+    The table is partitioned by topic before batch id (create it with
+    ``create_batch_table(..., scope="topic")``), so each topic's query owns
+    its partitions.
+    """
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(audit_rows(batch, topic), table, batch_id)
+        write_batch(audit_rows(batch, topic), table, batch_id, scope="topic")
 
     return handle
 

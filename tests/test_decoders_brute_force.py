@@ -134,3 +134,21 @@ def test_reject_counts_cover_every_reject(spark, folder):
     bad_proto = sum(1 for d in column(folder, "customer_proto_msgs", "data") if wire.customer(d) is None)
     assert got["order_msgs"] == bad_orders
     assert got["customer_proto_msgs"] == bad_proto
+
+
+def test_message_audit_log_over_all_topics(spark, folder):
+    from streamledger.plans import streams
+
+    got = collections.Counter(
+        (r.topic, r.message_id, r.text, tuple(sorted(r.attributes.items())))
+        for r in streams.message_audit_log(spark, folder).collect()
+    )
+    want = collections.Counter()
+    for topic in ["customer_attr_msgs", "customer_proto_msgs", "customer_avro_msgs", "order_msgs"]:
+        ids = column(folder, topic, "message_id")
+        data = column(folder, topic, "data")
+        attrs = column(folder, topic, "attributes")
+        for i, d, a in zip(ids, data, attrs):
+            text = "" if d is None else d.decode("utf-8", "replace")
+            want[(topic, i, text, tuple(sorted(dict(a or []).items())))] += 1
+    assert got == want
