@@ -54,10 +54,14 @@ def parse_int64(text: Column) -> Column:
 def fold_case(text: Column) -> Column:
     """Per-character case folding that matches Java's equalsIgnoreCase.
 
-    Dotted capital I and dotless small i both compare equal to i; other
-    letters fold through upper then lower case.
+    Letters fold through upper then lower case, so letters that share an
+    upper case compare equal (long s and s, micro sign and mu, dotless i and
+    i). Dotted capital I is mapped to I between the two steps: lower-casing
+    it as a string would add a combining dot. The translate also keeps
+    Catalyst from rewriting lower(upper(x)) to lower(x), which would skip
+    the upper-case step.
     """
-    return F.lower(F.upper(F.translate(text, "İı", "ii")))
+    return F.lower(F.translate(F.upper(text), "İ", "I"))
 
 
 def equals_ignore_case(text: Column, value: str) -> Column:
@@ -65,7 +69,7 @@ def equals_ignore_case(text: Column, value: str) -> Column:
 
     No trimming and no Unicode normalisation; null text is false.
     """
-    target = F.lower(F.upper(F.translate(F.lit(value), "İı", "ii")))
+    target = fold_case(F.lit(value))
     same = (F.char_length(text) == F.lit(len(value))) & (fold_case(text) == target)
     return F.coalesce(same, F.lit(False))
 

@@ -31,7 +31,7 @@ WITH a AS (
 )"""
 _RESIDENT = (
     "length(country) = 7 AND "
-    "lower(upper(replace(replace(country, 'İ', 'i'), 'ı', 'i'))) = 'ukraine'"
+    "lower(replace(upper(country), 'İ', 'I')) = 'ukraine'"
 )
 
 ATTRIBUTE_CUSTOMERS_SQL = _ATTRIBUTE_CUSTOMERS + """

@@ -26,6 +26,16 @@ def test_equals_ignore_case(spark):
     assert got == [True, True, True, True, True, False, False, False, False, False, True]
 
 
+def test_equals_ignore_case_folds_through_upper_case(spark):
+    # Letters that share an upper case are equal; no length change is allowed.
+    pairs = [("ſ", "s", True), ("µ", "μ", True), ("\u212a", "k", True), ("ß", "ß", True),
+             ("ß", "ss", False), ("ﬀ", "ff", False), ("ǅ", "ǆ", True), ("İ", "i", True),
+             ("ı", "I", True), ("x", "y", False)]
+    for text, value, expected in pairs:
+        got = values(spark, [(text,)], "t string", C.equals_ignore_case(F.col("t"), value))
+        assert got == [expected], (text, value)
+
+
 def test_strict_base64(spark):
     texts = ["CAE=", "CAE", "", "CAc=", "CA*E=", "CA E=", "C", "CA=", " CAE=", "CAE= ", "CA==", "CA"]
     got = values(spark, [(t,) for t in texts], "t string", C.strict_base64_decode(F.col("t")))
