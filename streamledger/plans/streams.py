@@ -171,7 +171,9 @@ def accumulating_panes(spark: SparkSession, folder: str) -> DataFrame:
     from streamledger.sources import archive
 
     paths = _speed_layer(spark, folder, accumulate=True)
-    lines = archive.latest_pane_lines(archive.scan_archive(spark, paths.archive))
+    lines = archive.latest_pane_lines(
+        archive.scan_archive(spark, paths.archive), archive.archive_files(spark, paths.archive)
+    )
     return archive.with_archive_parts(lines).select(
         "window_start", "window_end", F.col("pane").alias("pane_index"), "value"
     )

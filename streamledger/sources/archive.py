@@ -45,6 +45,21 @@ def scan_archive(spark: SparkSession, root: str, pattern: str | None = None) ->
     return lines.select(rel.alias("file_name"), "value")
 
 
+def archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name) of every archive file under a partitioned ``root``, one row per file.
+
+    Built from the file listing: the binary-file source reads no content when
+    only the partition column is selected, so no line is read.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("basePath", root).load(root)
+    except Exception:
+        return spark.createDataFrame([], "file_name string")
+    if "file_name" not in files.columns:
+        return spark.createDataFrame([], "file_name string")
+    return files.select(F.col("file_name").cast("string"))
+
+
 def archive_run(file_name: Column) -> Column:
     """The folder part of an archive file name (empty when there is none)."""
     return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
@@ -88,16 +103,19 @@ def windows_in_range(file_name: Column, start: dt.datetime, end: dt.datetime) ->
     )
 
 
-def latest_pane_lines(lines: DataFrame) -> DataFrame:
+def latest_pane_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Keep the lines of the highest pane of each (run, window); others are dropped.
 
     The highest pane is found from one row per file (a small aggregate of
     the file list) and joined back on file_name, so the lines themselves
     are never shuffled by window; Spark broadcasts the file list when its
     measured size allows and falls back to a shuffle join otherwise.
+    ``files`` (see ``archive_files``) gives the file list from the listing;
+    without it the list is the distinct file names of ``lines``.
     """
     parts = with_archive_parts(lines)
-    files = parts.select("file_name", "run", "window_start", "window_end", "pane").distinct()
+    listed = with_archive_parts(files) if files is not None else parts
+    files = listed.select("file_name", "run", "window_start", "window_end", "pane").distinct()
     latest = files.groupBy("run", "window_start", "window_end").agg(F.max("pane").alias("pane"))
     keep = files.join(latest, ["run", "window_start", "window_end", "pane"]).select("file_name")
     return parts.join(keep, "file_name", "left_semi")

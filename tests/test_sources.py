@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from streamledger.schemas import ENVELOPE
-from streamledger.sources import topics
+from streamledger.session import fresh_dir
+from streamledger.sources import archive, topics
 from streamledger.streaming import jobs
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -51,3 +52,21 @@ def test_first_deliveries_in_batch_and_stream(spark):
     df = spark.createDataFrame(rows, ENVELOPE)
     assert sorted(r.message_id for r in jobs.first_deliveries(df).collect()) == ["a", "b"]
     assert jobs.first_deliveries(df).where(F.col("message_id") == "a").count() == 1
+
+
+def test_latest_pane_lines_from_the_file_listing(spark):
+    # Made-up archive lines: two panes of one window, one pane of another.
+    w1 = "orders-2024-03-01T00:00:00.000Z-2024-03-01T01:00:00.000Z-pane-"
+    w2 = "orders-2024-03-01T01:00:00.000Z-2024-03-01T02:00:00.000Z-pane-"
+    rows = [(w1 + "0", "a"), (w1 + "1", "a"), (w1 + "1", "b"), (w2 + "0", "c"), (w2 + "0", "c")]
+    root = fresh_dir(spark, "archive-test")
+    archive.write_archive(spark.createDataFrame(rows, "file_name string, value string").repartition(3), root)
+    files = archive.archive_files(spark, root)
+    assert {r.file_name for r in files.collect()} == {w1 + "0", w1 + "1", w2 + "0"}
+    lines = archive.scan_archive(spark, root)
+    listed = archive.latest_pane_lines(lines, files)
+    scanned = archive.latest_pane_lines(lines)
+    expected = sorted([(w1 + "1", "a"), (w1 + "1", "b"), (w2 + "0", "c"), (w2 + "0", "c")])
+    assert sorted((r.file_name, r.value) for r in listed.collect()) == expected
+    assert sorted((r.file_name, r.value) for r in scanned.collect()) == expected
+    assert archive.archive_files(spark, root + "-missing").count() == 0
