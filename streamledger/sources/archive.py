@@ -46,18 +46,22 @@ def scan_archive(spark: SparkSession, root: str, pattern: str | None = None) ->
 
 
 def archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """(file_name) of every archive file under a partitioned ``root``, one row per file.
+    """(file_name) of every archive file under ``root``, one row per file.
 
     Built from the file listing: the binary-file source reads no content when
-    only the partition column is selected, so no line is read.
+    only the path or the partition column is selected, so no line is read.
+    Names follow ``scan_archive``: the partition value, or the path relative
+    to ``root`` for plain text files.
     """
     try:
         files = spark.read.format("binaryFile").option("basePath", root).load(root)
     except Exception:
         return spark.createDataFrame([], "file_name string")
-    if "file_name" not in files.columns:
-        return spark.createDataFrame([], "file_name string")
-    return files.select(F.col("file_name").cast("string"))
+    if "file_name" in files.columns:
+        return files.select(F.col("file_name").cast("string"))
+    base = urlparse(root).path.rstrip("/")
+    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base) + "/", "")
+    return files.select(rel.alias("file_name"))
 
 
 def archive_run(file_name: Column) -> Column:

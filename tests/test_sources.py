@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -70,3 +71,15 @@ def test_latest_pane_lines_from_the_file_listing(spark):
     assert sorted((r.file_name, r.value) for r in listed.collect()) == expected
     assert sorted((r.file_name, r.value) for r in scanned.collect()) == expected
     assert archive.archive_files(spark, root + "-missing").count() == 0
+
+
+def test_file_listing_of_plain_text_files(spark):
+    # Made-up plain text archive file (Hadoop paths cannot hold ISO times, so
+    # such files carry other names).
+    root = fresh_dir(spark, "plain-archive")
+    os.makedirs(root)
+    with open(os.path.join(root, "orders-0001.txt"), "w") as out:
+        out.write("a\nb\n")
+    listed = [r.file_name for r in archive.archive_files(spark, root).collect()]
+    scanned = {r.file_name for r in archive.scan_archive(spark, root).collect()}
+    assert listed == ["orders-0001.txt"] and scanned == {"orders-0001.txt"}
