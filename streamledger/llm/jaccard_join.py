@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm.common import ascii_words, read_table, written
+from streamledger.llm.common import ascii_words, mix, read_table, written
 from streamledger.llm.components import components
 
 #: A region of more documents or n-grams is cut again before it goes to one task.
@@ -38,12 +38,6 @@ REGION_GRAMS = 4_000_000
 CELL_DOCS = 1_500
 
 
-def mix(h: np.ndarray) -> np.ndarray:
-    """Spread 64-bit hashes so that any of their bits can be used."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    return h ^ (h >> np.uint64(29))
-
-
 def gram_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word n-grams, A-Z in lower case.
 
