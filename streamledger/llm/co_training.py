@@ -25,7 +25,7 @@ from streamledger.llm.logistic import Logistic
 from streamledger.llm.text_shape import shape
 
 #: Labelled and unlabelled documents that the models may learn from.
-MAX_LABELLED, MAX_UNLABELLED = 20_000, 20_000
+MAX_LABELLED, MAX_UNLABELLED = 10_000, 10_000
 ROUNDS = 6
 #: Share of the unlabelled documents that each model labels in a round.
 TAUGHT_SHARE = 0.05

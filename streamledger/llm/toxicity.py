@@ -29,8 +29,8 @@ from streamledger.llm.logistic import Logistic
 
 #: Labelled documents of each class that are learnt from, drawn by a hash of their id.
 MAX_TOXIC, MAX_CLEAN = 6_000, 14_000
-MAX_NEGATIVES = 12_000
-LANDMARKS = 240
+MAX_WITNESSES, MAX_NEGATIVES = 2_000, 10_000
+LANDMARKS = 200
 SPAN, DECAY = 6, 0.5
 LETTERS = 40
 REMEMBERED_WORDS = 400_000
@@ -76,8 +76,8 @@ def kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     rows, codes, weights = triples(landmarks)
     np.add.at(table, (codes, rows), weights)
     out = np.zeros((len(words), len(landmarks)), np.float32)
-    for start in range(0, len(words), 500):
-        part = words[start : start + 500]
+    for start in range(0, len(words), 200):
+        part = words[start : start + 200]
         rows, codes, weights = triples(part)
         order = np.argsort(rows, kind="stable")
         values = table[codes[order]] * weights[order, None].astype(np.float32)
@@ -199,20 +199,24 @@ def train(docs: DataFrame, labels: DataFrame) -> Toxicity | None:
         .distinct().groupBy("word").pivot("toxic", [0, 1]).count().na.fill(0)
         .toDF("word", "clean", "toxic")
     )
-    words = counted.toPandas().sort_values("word")
-    total = words[["clean", "toxic"]].sum()
-    rate = words["toxic"] / max(total["toxic"], 1)
-    usual = (words["clean"] + 1) / max(total["clean"], 1)
-    guilty = (words["toxic"] >= LEAST_CONTEXTS) & (rate > LEAST_RATIO * usual)
-    clean = words[(words["clean"] > 0) & ~guilty]
-    if not guilty.any() or clean.empty:
+    words = written(counted, "word-contexts")
+    total = words.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not total[0] or not total[1]:
         return None
-    # Ordinary words that look like witnesses teach the most, so they come first.
-    first = train_words(words["word"][guilty].tolist(), clean["word"][:: 1 + len(clean) // MAX_NEGATIVES].tolist())
-    close = first.margins([letters(w) for w in clean["word"]])
-    hard = clean["word"].iloc[np.argsort(-close, kind="stable")[: MAX_NEGATIVES // 2]].tolist()
-    spread = clean["word"][:: 1 + 2 * len(clean) // MAX_NEGATIVES].tolist()
-    model = Toxicity(train_words(words["word"][guilty].tolist(), hard + spread), None)
+    guilty = (F.col("toxic") >= LEAST_CONTEXTS) & (
+        F.col("toxic") / total[1] > LEAST_RATIO * (F.col("clean") + 1) / total[0]
+    )
+    pick = lambda df, order, most: [r[0] for r in df.orderBy(*order).limit(most).select("word").collect()]
+    witnesses = pick(words.where(guilty), [F.desc("toxic"), "word"], MAX_WITNESSES)
+    clean = words.where((F.col("clean") > 0) & ~guilty)
+    some = pick(clean, [F.xxhash64("word"), "word"], MAX_NEGATIVES // 2)
+    if not witnesses or not some:
+        return None
+    first = train_words(witnesses, some)
+    # Ordinary words that look like witnesses teach the most.
+    close = F.pandas_udf(lambda w: pd.Series(first.margins([letters(x) for x in w])), "double")
+    hard = pick(clean.withColumn("close", close("word")), [F.desc("close"), "word"], MAX_NEGATIVES // 2)
+    model = Toxicity(train_words(witnesses, hard + some), None)
     features = F.pandas_udf(lambda t: pd.Series(list(model.features(t, {}))), "array<double>")
     seen = sample.select("toxic", features("text").alias("x")).toPandas()
     return model._replace(scale=Logistic.fit(np.stack(seen["x"]), seen["toxic"].to_numpy(float)))
