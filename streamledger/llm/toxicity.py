@@ -33,7 +33,7 @@ MAX_WITNESSES, MAX_NEGATIVES = 2_000, 10_000
 LANDMARKS = 200
 SPAN, DECAY = 6, 0.5
 LETTERS = 40
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 #: A witness stands in at least so many contexts, so many times as often as in clean text.
 LEAST_CONTEXTS, LEAST_RATIO = 4, 8
 THRESHOLD = 0.3
@@ -147,15 +147,15 @@ class Toxicity(NamedTuple):
 
     def features(self, texts: pd.Series, known: dict[bytes, float]) -> np.ndarray:
         """Per text: highest margin of a word, insults among its words, and its length."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        out = np.empty((len(split), 3))
-        for i, words in enumerate(split):
+        out = np.empty((len(texts), 3))
+        for i, text in enumerate(texts):
+            words = (text or "").encode("utf-8", "replace").split()
             if new := [w for w in set(words) if w not in known]:
                 if len(known) + len(new) > REMEMBERED_WORDS:
                     known.clear()
                     new = list(set(words))
-                for start in range(0, len(new), 20_000):
-                    part = new[start : start + 20_000]
+                for start in range(0, len(new), 5_000):
+                    part = new[start : start + 5_000]
                     codes = [letters(w.decode("utf-8", "replace")) for w in part]
                     known.update(zip(part, self.words.margins(codes).tolist()))
             margins = np.fromiter(map(known.__getitem__, words), float, len(words))
