@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 
 from streamledger.llm.common import worker_state
 
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 PROBES = ["a b", " a\n\tb ", "The end.  It's 42\r\nok"]
+#: Vocabularies that tell capitals apart or join letters and stops show it in one of these.
+STEM_PROBES = [("The", "the", ""), ("END.", "end", "."), ("Words,", "words", ","), ("I.", "i", ".")]
 
 
 class Encoder:
@@ -18,7 +21,8 @@ class Encoder:
 
     Where the vocabulary drops white space, no token reaches across it, so a
     text's ids are its words' ids in a row and each distinct word is encoded
-    once. Other vocabularies encode whole texts.
+    once. Other vocabularies encode whole texts. Where capitals and stops do
+    not matter to the letters of a word, its forms are encoded once, too.
     """
 
     def __init__(self, path: str):
@@ -30,11 +34,20 @@ class Encoder:
         self.by_word = all(
             self.whole([p])[0] == b"".join(self.whole(p.split())) for p in PROBES
         )
+        self.by_stem = all(
+            self.whole([whole])[0] == self.merged(stem.encode()) + b"".join(self.whole([stop]))
+            for whole, stem, stop in STEM_PROBES
+        )
 
     def whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def merged(self, stem: bytes) -> bytes:
+        """Ids of small ASCII letters, which need no more than the vocabulary's merges."""
+        ids = [t.id for t in self.tokenizer.model.tokenize(stem.decode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -42,14 +55,32 @@ class Encoder:
             return self.whole([text])[0]
         words = text.encode("utf-8", "replace").split()
         known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = set(words).difference(known)
         if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
+            if len(known) + 2 * len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, self.whole([w.decode() for w in new])))
+                new = set(words)
+            self.learn(new)
         return b"".join(map(known.__getitem__, words))
 
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words; forms of a word in capitals or before a stop are put together."""
+        known = self.known
+        forms = {w: self.parts(w) for w in words} if self.by_stem else {w: (w, b"") for w in words}
+        new = {part for form in forms.values() for part in form if part not in known}
+        if self.by_stem:
+            known.update((w, self.merged(w)) for w in new if w.isalpha() and w.islower())
+            new = [w for w in new if w not in known]
+        known.update(zip(new, self.whole([w.decode("utf-8", "replace") for w in new])))
+        for word, (stem, stop) in forms.items():
+            known[word] = known[stem] + known[stop]
+
+    @staticmethod
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        """Stem in lower case and final stop of a word of ASCII letters; other words stay whole."""
+        stem, stop = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+        return (stem.lower(), stop) if stem.isalpha() else (word, b"")
+
 
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a vocabulary file."""
