@@ -19,10 +19,10 @@ MAX_ISO_MILLIS = 253402300799999
 
 # Strict standard base64: groups of four, an optional last group of two or
 # three characters, '=' padding optional but complete when present.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+STRICT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
 
 # A 32- or 64-bit integer as text: optional sign, ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def attr(attributes: Column | str, key: str) -> Column:

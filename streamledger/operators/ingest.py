@@ -132,7 +132,6 @@ def split_rejects(decoded: DataFrame, error: str = "error") -> tuple[DataFrame,
 
 def fail_on_reject(decoded: DataFrame, error: str = "error") -> DataFrame:
     """Stop the job at the first reject instead of quarantining it."""
-    return decoded.withColumn(
-        error,
-        F.when(F.col(error).isNotNull(), F.raise_error(F.concat(F.lit("reject: "), F.col(error)))),
-    ).drop(error)
+    # In a filter, the check runs whichever columns are read later.
+    reject = F.raise_error(F.concat(F.lit("reject: "), F.col(error))).cast("boolean")
+    return decoded.where(F.when(F.col(error).isNotNull(), reject).otherwise(True)).drop(error)

@@ -67,32 +67,22 @@ def topic_scan_from_start(
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Order envelopes with broker redeliveries removed, first delivery kept."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    stream = jobs.first_deliveries(_topic(spark, folder, "order_msgs"))
-    return jobs.drain(stream, fresh_dir(spark, "dedupe"))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        stream = jobs.first_deliveries(_topic(spark, folder, "order_msgs"))
+        return jobs.drain(stream, fresh_dir(spark, "dedupe"))
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
 
 
 def _route_topic(
     spark: SparkSession, folder: str, topic: str, work: str, legacy_country: bool = False
 ) -> DataFrame:
-    fmt = CUSTOMER_TOPICS[topic]
-    adult, young = f"{work}/adult", f"{work}/young"
-    for t in (adult, young):
-        jobs.create_batch_table(spark, t, ROUTED_TABLE)
-    jobs.require_tables(spark, adult, young)
-    jobs.run(
-        _topic(spark, folder, topic),
-        jobs.routing_batch(fmt, adult, young, f"{work}/quarantine", legacy_country=legacy_country),
-        f"{work}/checkpoint-{fmt}",
-    )
-    parts = [
-        jobs.read_batch_table(spark, t, ROUTED_TABLE).select(F.lit(r).alias("route"), "*")
-        for r, t in (("adult", adult), ("young", young))
-    ]
-    return parts[0].unionByName(parts[1])
+    path, fmt = table_path(folder, topic), CUSTOMER_TOPICS[topic]
+    jobs.route_topic(spark, path, fmt, work, ROUTED_TABLE, legacy_country=legacy_country)
+    return jobs.routed_tables(spark, work, ROUTED_TABLE)
 
 
 def route_attribute_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,13 +101,15 @@ def route_avro_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_customers_all_formats(spark: SparkSession, folder: str) -> DataFrame:
-    """All three customer topics routed in one job, one checkpoint per topic."""
-    work = fresh_dir(spark, "route-all")
-    parts = []
+    """All three customer topics routed into one adult and one young table.
+
+    Each topic has its own checkpoint, and each row records its format.
+    """
+    work, schema = fresh_dir(spark, "route-all"), f"{ROUTED_TABLE}, format string"
     for topic, fmt in CUSTOMER_TOPICS.items():
-        routed = _route_topic(spark, folder, topic, f"{work}/{fmt}")
-        parts.append(routed.select(F.lit(fmt).alias("format"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+        jobs.route_topic(spark, table_path(folder, topic), fmt, work, schema, record_format=True)
+    routed = jobs.routed_tables(spark, work, schema)
+    return routed.select("format", *[c for c in routed.columns if c != "format"])
 
 
 def load_customers(
@@ -143,7 +135,7 @@ def message_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the four topics as text beside its attributes."""
     work = fresh_dir(spark, "audit")
     table = f"{work}/audit"
-    jobs.create_batch_table(spark, table, AUDIT_TABLE, scope="topic")
+    jobs.create_batch_table(spark, table, AUDIT_TABLE)
     for topic in ["customer_attr_msgs", "customer_proto_msgs", "customer_avro_msgs", "order_msgs"]:
         jobs.run(_topic(spark, folder, topic), jobs.audit_batch(table, topic), f"{work}/checkpoint-{topic}")
     audit = jobs.read_batch_table(spark, table, AUDIT_TABLE)

@@ -17,6 +17,7 @@ import datetime as dt
 import re
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +25,29 @@ ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{3})?Z"
 NAME_PATTERN = rf"orders-({ISO})-({ISO})-pane-(\d+)"
 
 
-def scan_archive(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+def folder_exists(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` is there; failures other than a missing path are raised."""
+    try:
+        # A schema makes Spark only check that the folder exists.
+        spark.read.schema("value string").text(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def scan_archive(spark: SparkSession, root: str, pattern: str | None = None, missing_ok: bool = False) -> DataFrame:
     """Every line of the archive files under ``root`` matching ``pattern``.
 
     ``pattern`` is a glob relative to ``root`` (for example
     ``"file_name=archive%2Frun-0001*"``); None reads everything. Returns
-    (file_name, value), one row per line, line endings removed.
+    (file_name, value), one row per line, line endings removed. A missing
+    folder is an error unless ``missing_ok``, for a job's own archive before
+    its first write; any other failure to read always is.
     """
     path = root if pattern is None else f"{root.rstrip('/')}/{pattern}"
-    try:
-        # A schema makes Spark only check that the folder exists.
-        spark.read.schema("value string").text(root)
-    except Exception:
+    if missing_ok and not folder_exists(spark, root):
         return spark.createDataFrame([], "file_name string, value string")
     lines = spark.read.option("basePath", root).text(path)
     if "file_name" in lines.columns:
@@ -45,7 +57,7 @@ def scan_archive(spark: SparkSession, root: str, pattern: str | None = None) ->
     return lines.select(rel.alias("file_name"), "value")
 
 
-def archive_files(spark: SparkSession, root: str) -> DataFrame:
+def archive_files(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """(file_name) of every archive file under ``root``, one row per file.
 
     Built from the file listing: the binary-file source reads no content when
@@ -53,10 +65,9 @@ def archive_files(spark: SparkSession, root: str) -> DataFrame:
     Names follow ``scan_archive``: the partition value, or the path relative
     to ``root`` for plain text files.
     """
-    try:
-        files = spark.read.format("binaryFile").option("basePath", root).load(root)
-    except Exception:
+    if missing_ok and not folder_exists(spark, root):
         return spark.createDataFrame([], "file_name string")
+    files = spark.read.format("binaryFile").option("basePath", root).load(root)
     if "file_name" in files.columns:
         return files.select(F.col("file_name").cast("string"))
     base = urlparse(root).path.rstrip("/")
@@ -70,7 +81,7 @@ def archive_run(file_name: Column) -> Column:
 
 
 def _iso(text: Column) -> Column:
-    return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss.SSSX")
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]X"))
 
 
 def archive_window_start(file_name: Column) -> Column:

@@ -1,7 +1,7 @@
 """Streaming jobs over topics: routing, loading, auditing, deduplication.
 
 Sinks are written so that a replayed micro-batch changes nothing: each
-micro-batch writes into its own ``batch_id`` partition with dynamic
+micro-batch writes into a partition of its own query and batch with dynamic
 partition overwrite, so when a query restarts after writing a batch but
 before recording it, the replay replaces the same partition. A query's
 checkpoint is its subscription: a restart resumes at the first unhandled
@@ -21,43 +21,49 @@ from streamledger.functions.columns import utf8_lossy
 from streamledger.operators import ingest, routing
 from streamledger.schemas import ENVELOPE_COLUMNS
 from streamledger.sinks import tables
+from streamledger.sources import topics
 
 BatchFn = Callable[[DataFrame, int], None]
+BATCH_KEYS = ("writer", "batch_id")
+BATCH_KEY_TYPES = "writer string, batch_id bigint"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int, scope: str | None = None) -> None:
+def writer_id(spark: SparkSession) -> str:
+    """Id of the streaming query that runs the current micro-batch.
+
+    Spark keeps it in the query's checkpoint, so it outlives restarts and no
+    two checkpoints share it. Outside a stream it is ``batch``.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Idempotent write of one micro-batch's rows into ``table``.
 
     The table (a Parquet folder or a catalog table) is partitioned by
-    ``batch_id``; the batch's partition is replaced, never appended twice.
-    When several queries share one table, each numbers its batches from 0:
-    ``scope`` names a column (constant per query, such as the topic) that
-    comes before ``batch_id`` in the partition key, so one query's batch
-    never replaces another's.
+    ``writer`` and ``batch_id``: a replayed batch replaces its own partition,
+    and queries that share a table never touch each other's. A catalog table
+    without these columns is appended to; there, a batch that is replayed after
+    a crash between write and commit appears twice.
     """
-    keys = ([scope] if scope else []) + ["batch_id"]
+    spark, writer = rows.sparkSession, writer_id(rows.sparkSession)
     if tables.is_path(table):
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*keys).parquet(table)
+        tagged = rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
+        out = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        out.partitionBy(*BATCH_KEYS).parquet(table)
+        return
+    columns = spark.table(table).columns
+    if not set(BATCH_KEYS) <= set(columns):
+        tables.append_existing(rows, table)
         return
     # A static partition spec replaces exactly this batch's partition.
-    spark = rows.sparkSession
-    columns = [c for c in spark.table(table).columns if c not in keys]
-    spec = [f"batch_id = {int(batch_id)}"]
-    if scope:
-        value = rows.select(scope).distinct().collect()
-        if len(value) > 1:
-            raise ValueError(f"{scope} must be constant within a batch")
-        if not value:
-            return
-        spec.insert(0, f"`{scope}` = '{value[0][0]}'")
+    names = ", ".join(f"`{c}`" for c in columns if c not in BATCH_KEYS)
     view = f"batch_rows_{uuid.uuid4().hex}"
-    rows.select(*columns).createOrReplaceTempView(view)
+    rows.createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(spec)}) "
-            f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}"
+            f"INSERT OVERWRITE TABLE {table} PARTITION (writer = '{writer}', batch_id = {int(batch_id)}) "
+            f"SELECT {names} FROM {view}"
         )
     finally:
         spark.catalog.dropTempView(view)
@@ -113,11 +119,13 @@ def routing_batch(
     country: str = routing.DEFAULT_COUNTRY,
     threshold: int = routing.DEFAULT_THRESHOLD,
     legacy_country: bool = False,
+    record_format: bool = False,
 ) -> BatchFn:
     """foreachBatch function of a customer routing job for one wire format.
 
     Decodes the batch once, appends adult and young rows to their tables
-    and rejects (with a reason) to the quarantine.
+    and rejects (with a reason) to the quarantine. ``record_format`` adds the
+    wire format to each row, for tables that several formats share.
     """
     decoder = ingest.CUSTOMER_DECODERS[fmt]
 
@@ -128,6 +136,8 @@ def routing_batch(
             routed = routing.routed_rows(
                 routing.age_split(routing.resident_filter(valid, country), threshold), legacy_country
             )
+            if record_format:
+                routed = routed.withColumn("format", F.lit(fmt))
             for route, table in (("adult", adult_table), ("young", young_table)):
                 rows = routed.where(F.col("route") == route).drop("route")
                 write_batch(rows, table, batch_id)
@@ -150,34 +160,50 @@ def require_tables(spark: SparkSession, *names: str) -> None:
             raise tables.MissingTableError(f"table {name} does not exist")
 
 
-def create_batch_table(
-    spark: SparkSession, table: str, schema: str, scope: str | None = None
-) -> None:
-    """Create an empty batch-partitioned table for a streaming job to append to.
-
-    ``scope`` (a column of ``schema``) is a leading partition key for tables
-    that several queries share; see ``write_batch``.
-    """
+def create_batch_table(spark: SparkSession, table: str, schema: str) -> None:
+    """Create an empty table for streaming jobs to append to; see ``write_batch``."""
     if tables.table_exists(spark, table):
         return
-    keys = ([scope] if scope else []) + ["batch_id"]
-    writer = spark.createDataFrame([], schema + ", batch_id bigint").write.partitionBy(*keys)
+    empty = spark.createDataFrame([], f"{schema}, {BATCH_KEY_TYPES}").write.partitionBy(*BATCH_KEYS)
     if tables.is_path(table):
-        writer.mode("append").parquet(table)
+        empty.mode("append").parquet(table)
     else:
-        writer.format("parquet").saveAsTable(table)
+        empty.format("parquet").saveAsTable(table)
 
 
 def read_batch_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """Rows of a batch-partitioned table without the batch id.
+    """Rows of a batch-partitioned table without its partition columns.
 
-    ``schema`` (without batch_id) lets an empty table be read too.
+    ``schema`` (without them) lets an empty table be read too.
     """
     if not tables.is_path(table):
-        return spark.table(table).drop("batch_id")
+        return spark.table(table).drop(*BATCH_KEYS)
     if schema is not None:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(table).drop("batch_id")
-    return spark.read.parquet(table).drop("batch_id")
+        return spark.read.schema(f"{schema}, {BATCH_KEY_TYPES}").parquet(table).drop(*BATCH_KEYS)
+    return spark.read.parquet(table).drop(*BATCH_KEYS)
+
+
+def route_topic(
+    spark: SparkSession, topic: str, fmt: str, work: str, schema: str, checkpoint: str | None = None, **options
+) -> None:
+    """Route a topic's customers into ``<work>/adult`` and ``<work>/young`` to the end of its input.
+
+    Several topics may share ``work``; each needs a checkpoint of its own.
+    """
+    adult, young = f"{work}/adult", f"{work}/young"
+    for table in (adult, young):
+        create_batch_table(spark, table, schema)
+    handler = routing_batch(fmt, adult, young, f"{work}/quarantine", **options)
+    run(topics.subscribe(spark, topic), handler, checkpoint or f"{work}/checkpoint-{fmt}")
+
+
+def routed_tables(spark: SparkSession, work: str, schema: str) -> DataFrame:
+    """The adult and young tables under ``work``, with the route of each row."""
+    adult, young = (
+        read_batch_table(spark, f"{work}/{r}", schema).select(F.lit(r).alias("route"), "*")
+        for r in ("adult", "young")
+    )
+    return adult.unionByName(young)
 
 
 # ---- loading, auditing, deduplication ----------------------------------------
@@ -216,13 +242,11 @@ def audit_rows(stream: DataFrame, topic: str) -> DataFrame:
 def audit_batch(table: str, topic: str) -> BatchFn:
     """foreachBatch function appending one topic's messages to the shared audit table.
 
-    The table is partitioned by topic before batch id (create it with
-    ``create_batch_table(..., scope="topic")``), so each topic's query owns
-    its partitions.
+    Each topic's query owns its partitions of the table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(audit_rows(batch, topic), table, batch_id, scope="topic")
+        write_batch(audit_rows(batch, topic), table, batch_id)
 
     return handle
 

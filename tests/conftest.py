@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import json
 import os
 import sys
 import tempfile
@@ -34,6 +36,18 @@ def spark():
     yield session
 
 
+@contextlib.contextmanager
+def replaying(spark, checkpoint: str):
+    """Run batch functions as the streaming query of ``checkpoint`` would after a restart."""
+    with open(os.path.join(checkpoint, "metadata")) as file:
+        query = json.load(file)["id"]
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", query)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+
+
 def data_folder(scale: str) -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

@@ -7,6 +7,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.conftest import replaying
 from streamledger.functions.avro import encode_customer
 from streamledger.functions.protobuf import encode_customer_proto2
 from streamledger.operators import ingest, routing
@@ -78,8 +79,9 @@ def test_stream_routing_equals_batch_and_survives_replay(spark):
 
     jobs.run(topics.subscribe(spark, topic, 1), handle, f"{work}/checkpoint")
     # Replaying handled batches (same rows, same batch ids) changes nothing.
-    for batch_id, path in enumerate(_files(topic)):
-        handle(spark.read.schema(ENVELOPE).parquet(path), batch_id)
+    with replaying(spark, f"{work}/checkpoint"):
+        for batch_id, path in enumerate(_files(topic)):
+            handle(spark.read.schema(ENVELOPE).parquet(path), batch_id)
     schema = "first_name string, last_name string, country string, age int"
     stream_rows = sorted(
         tuple(x) for r, t in (("adult", adult), ("young", young))

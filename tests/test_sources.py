@@ -70,7 +70,7 @@ def test_latest_pane_lines_from_the_file_listing(spark):
     expected = sorted([(w1 + "1", "a"), (w1 + "1", "b"), (w2 + "0", "c"), (w2 + "0", "c")])
     assert sorted((r.file_name, r.value) for r in listed.collect()) == expected
     assert sorted((r.file_name, r.value) for r in scanned.collect()) == expected
-    assert archive.archive_files(spark, root + "-missing").count() == 0
+    assert archive.archive_files(spark, root + "-missing", missing_ok=True).count() == 0
 
 
 def test_file_listing_of_plain_text_files(spark):
