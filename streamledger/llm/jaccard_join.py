@@ -116,7 +116,7 @@ def _describe(width: int, num: int, den: int):
     def run(batches):
         import pyarrow as pa
 
-        signatures = Signatures(num, den)
+        signatures, seen = Signatures(num, den), set()
         for batch in batches:
             n, ids, checks, keys, ends = [], [], [], [], [0]
             for text in batch.column(1):
@@ -124,7 +124,10 @@ def _describe(width: int, num: int, den: int):
                 n.append(len(grams))
                 ids.append(int(np.bitwise_xor.reduce(mix(grams)))) if len(grams) else ids.append(0)
                 checks.append(int(np.add.reduce(mix(grams + np.uint64(1)))))
-                keys.append(signatures.keys(grams))
+                # Copies of a set add nothing, so a task names its keys once.
+                new = ids[-1] not in seen
+                seen.add(ids[-1])
+                keys.append(signatures.keys(grams if new else grams[:0]))
                 ends.append(ends[-1] + len(keys[-1]))
             flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -377,7 +380,8 @@ def jaccard_classes(
         ),
         "gram-sets",
     )
-    keyed = described.select(F.explode("keys").alias("key"), "set_id")
+    # Dealt out by key once, for the minima and for the join with them.
+    keyed = described.select(F.explode("keys").alias("key"), "set_id").repartition("key")
     contested = (
         keyed.groupBy("key")
         .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
