@@ -381,7 +381,10 @@ def jaccard_classes(
         "gram-sets",
     )
     # Dealt out by key once, for the minima and for the join with them.
-    keyed = described.select(F.explode("keys").alias("key"), "set_id").repartition("key")
+    # Both skip nulls alike, or Spark would not share the shuffle.
+    keyed = described.select(F.explode("keys").alias("key"), "set_id").where(
+        "key IS NOT NULL AND set_id IS NOT NULL"
+    ).repartition("key")
     contested = (
         keyed.groupBy("key")
         .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
