@@ -57,32 +57,44 @@ def gram_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def set_code(grams: np.ndarray) -> int:
+    """One 64-bit code for a whole set, 0 for the empty one."""
+    return int(np.bitwise_xor.reduce(mix(grams))) if len(grams) else 0
+
+
 class Signatures:
     """Keys that two sets have in common whenever they are linked.
 
     Sizes fall into classes; a set counts for its own class and, if a larger
-    partner can be in the next one, for that too. Two linked sets of a class
-    differ in at most ``gap`` elements. The hash space has so many parts that
-    nearly every set fills more than ``gap`` of them; then the two agree on at
-    least one part that is not empty. Sets that fill fewer parts share one
-    extra key, so that none is lost.
+    partner can be in the next one, for that too. A class cuts the hash space
+    into parts, and what a set holds in a part becomes a key. Each element in
+    which two sets differ changes one part, so a set has at most ``most`` keys
+    that a partner lacks. Of its keys in the order of their values, the first
+    ``most`` + 1 are then enough to meet every partner. Sets that fill no more
+    than ``most`` parts share one extra key, so that none is lost.
     """
 
     def __init__(self, num: int, den: int):
         self.num, self.den = num, den
-        self.upper, self.gap, self.parts = [1], [0], [1]
+        self.upper, self.parts = [1], [1]
+
+    def differ(self, size: int, partner: int) -> int:
+        """Most elements that are in only one of two linked sets of these sizes."""
+        return (self.den - self.num) * (size + partner) // (self.den + self.num)
 
     def reach(self, size: int) -> int:
         """Class of ``size``; classes are made as they are needed."""
         while self.upper[-1] < size:
             last = self.upper[-1]
-            top = max(last + 1, int(last * 1.5), last * self.den // self.num)
-            gap = (self.den - self.num) * 2 * top // (self.den + self.num)
-            least, parts = max(1, last * self.num // self.den), gap + 1
-            while gap and parts * (1 - (1 - 1 / parts) ** least) < gap + 2 and parts < 4 * gap + 8:
+            top = max(last + 1, last * 2, last * self.den // self.num)
+            gap = self.differ(top, top)
+            parts = gap + 1
+            while gap and parts < 4 * gap + 8:
+                empty = parts * (1 - 1 / parts) ** top
+                if parts - empty >= gap + 2 + 4 * math.sqrt(empty):
+                    break
                 parts += 1 + parts // 50
             self.upper.append(top)
-            self.gap.append(gap)
             self.parts.append(parts)
         return int(np.searchsorted(self.upper, size))
 
@@ -90,13 +102,14 @@ class Signatures:
         n = len(grams)
         if not n:
             return np.empty(0, np.uint64)
-        own = self.reach(n)
-        classes = [own]
-        if n * self.den // self.num > self.upper[own]:
-            classes.append(self.reach(self.upper[own] + 1))
+        own, largest = self.reach(n), n * self.den // self.num
+        classes = [(own, min(largest, self.upper[own]))]
+        if largest > self.upper[own]:
+            classes.append((self.reach(self.upper[own] + 1), largest))
         found, spread = [], mix(grams)
-        for c in classes:
-            if not self.gap[c]:  # only equal sets are linked
+        for c, partner in classes:
+            most = self.differ(n, partner)
+            if not most:  # only equal sets are linked
                 continue
             part = (spread >> np.uint64(32)) % np.uint64(self.parts[c])
             order = np.argsort(part, kind="stable")
@@ -104,14 +117,14 @@ class Signatures:
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
             sums = np.add.reduceat(spread[order], starts)
             tag = mix(np.array([c + 1], np.uint64))
-            found.append(mix(mix(sums + tag) + part[starts]))
-            if len(starts) <= self.gap[c]:
+            found.append(np.sort(mix(mix(sums + tag) + part[starts]))[: most + 1])
+            if len(starts) <= most:
                 found.append(mix(tag))
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def _describe(width: int, num: int, den: int):
-    """Arrow batches of (id, text) to (id, n_grams, set_id, set_check, keys)."""
+    """Arrow batches of (id, text, n_bytes) to these without text, and n_grams, set_id, set_check, keys."""
 
     def run(batches):
         import pyarrow as pa
@@ -122,7 +135,7 @@ def _describe(width: int, num: int, den: int):
             for text in batch.column(1):
                 grams = gram_set(text.as_py(), width)
                 n.append(len(grams))
-                ids.append(int(np.bitwise_xor.reduce(mix(grams)))) if len(grams) else ids.append(0)
+                ids.append(set_code(grams))
                 checks.append(int(np.add.reduce(mix(grams + np.uint64(1)))))
                 # Copies of a set add nothing, so a task names its keys once.
                 new = ids[-1] not in seen
@@ -133,25 +146,31 @@ def _describe(width: int, num: int, den: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(2),
                     pa.array(n, pa.int64()),
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
                 ],
-                names=["id", "n_grams", "set_id", "set_check", "keys"],
+                names=["id", "n_bytes", "n_grams", "set_id", "set_check", "keys"],
             )
 
     return run
 
 
 def _sets(width: int):
-    """Arrow batches of (region, id, text) to (region, id, n_grams, grams)."""
+    """Arrow batches of (region, set_id, text) to (region, id, n_grams, grams).
+
+    Texts of another set, which share only their id with a set's first text, go.
+    """
 
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
             grams = [gram_set(text.as_py(), width) for text in batch.column(2)]
+            codes = np.array([set_code(g) for g in grams], np.uint64).view(np.int64)
+            fits = pa.array(codes == batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -160,7 +179,7 @@ def _sets(width: int):
                     pa.array([g.tobytes() for g in grams], pa.binary()),
                 ],
                 names=["region", "id", "n_grams", "grams"],
-            )
+            ).filter(fits)
 
     return run
 
@@ -253,6 +272,30 @@ def _link(num: int, den: int):
     return run
 
 
+def _link_texts(width: int, num: int, den: int):
+    """Class of each set of a region, from the texts that stand for the sets."""
+
+    def run(region: pd.DataFrame) -> pd.DataFrame:
+        region = region.sort_values("id", kind="stable")
+        sets = [gram_set(text, width) for text in region["text"]]
+        codes = np.array([set_code(s) for s in sets], np.uint64).view(np.int64)
+        # Rows with a repeated id can hold another text than the set's.
+        fits = (codes == region["set_id"].to_numpy()) & ~region.duplicated(["set_id", "set_check"]).to_numpy()
+        region, sets = region[fits], [s for s, fit in zip(sets, fits, strict=True) if fit]
+        if not sets:
+            return pd.DataFrame({"set_id": [], "set_check": [], "class": []}, dtype="int64")
+        label = link_region(sets, num, den)
+        return pd.DataFrame(
+            {
+                "set_id": region["set_id"].to_numpy(),
+                "set_check": region["set_check"].to_numpy(),
+                "class": region["id"].to_numpy()[label],
+            }
+        )
+
+    return run
+
+
 # ---- regions that do not fit one task ----------------------------------------
 
 
@@ -347,6 +390,22 @@ def fit_regions(
             return inner.union(dealt), True
 
 
+def _link_wide(
+    crowded: DataFrame, source: DataFrame, width: int, num: int, den: int, max_docs: int, max_grams: int
+) -> DataFrame:
+    """(set_id, set_check, class) of the sets in regions that are too large for one task."""
+    texts = crowded.join(source, "id").select("region", "set_id", "text").distinct()
+    members = written(
+        texts.mapInArrow(_sets(width), "region long, id long, n_grams long, grams binary"), "regions"
+    )
+    members, _ = fit_regions(members, num, den, max_docs, max_grams)
+    links = members.groupBy("region").applyInPandas(_link(num, den), "id long, root long")
+    roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    own = crowded.join(roots.withColumnRenamed("node", "set_id"), "set_id")
+    lowest = own.groupBy("root").agg(F.min("id").alias("class"))
+    return own.join(lowest, "root").select("set_id", "set_check", "class")
+
+
 def jaccard_classes(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -374,9 +433,9 @@ def jaccard_classes(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
     ).where("id IS NOT NULL")
     described = written(
-        source.mapInArrow(
+        source.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInArrow(
             _describe(width, num, den),
-            "id long, n_grams long, set_id long, set_check long, keys array<long>",
+            "id long, n_bytes long, n_grams long, set_id long, set_check long, keys array<long>",
         ),
         "gram-sets",
     )
@@ -401,22 +460,32 @@ def jaccard_classes(
     same = (
         described.where("n_grams > 0")
         .groupBy("set_id", "set_check", "n_grams")
-        .agg(F.min("id").alias("first_id"))
+        .agg(F.min("id").alias("first_id"), F.max("n_bytes").alias("n_bytes"))
     )
-    crowded = same.join(regions, "set_id").select("region", F.col("first_id").alias("id"))
-    members = crowded.join(source.dropDuplicates(["id"]), "id").select("region", "id", "text")
-    members = written(
-        members.mapInArrow(_sets(width), "region long, id long, n_grams long, grams binary"),
-        "regions",
+    crowded = written(
+        same.join(regions, "set_id").withColumnRenamed("first_id", "id"), "crowded"
+    )
+    # Texts go to their region's task as they are: they take less room than their n-grams.
+    wide = crowded.groupBy("region").agg(
+        F.count("*").alias("docs"), F.sum("n_grams").alias("total"), F.sum("n_bytes").alias("size")
+    ).where(
+        (F.col("docs") > region_docs) | (F.col("total") > region_grams) | (F.col("size") > 8 * region_grams)
+    ).select("region")
+    fitting = (
+        crowded.join(wide, "region", "left_anti")
+        .select("region", "id", "set_id", "set_check")
+        .join(source, "id")
+        .repartition("region")
+        .dropDuplicates(["region", "id", "set_id", "set_check", "text"])
+    )
+    linked = fitting.groupBy("region").applyInPandas(
+        _link_texts(width, num, den), "set_id long, set_check long, class long"
     )
-    members, cut = fit_regions(members, num, den, region_docs, region_grams)
-    linked = members.groupBy("region").applyInPandas(_link(num, den), "id long, root long")
-    if cut:
-        linked = components(linked.select(F.col("id").alias("a"), F.col("root").alias("b")))
-        linked = linked.withColumnRenamed("node", "id")
-    classes = (
-        same.join(written(linked, "links"), same["first_id"] == F.col("id"), "left")
-        .select("set_id", "set_check", "n_grams", F.coalesce("root", "first_id").alias("class"))
+    if not wide.isEmpty():
+        rest = crowded.join(wide, "region", "left_semi")
+        linked = linked.union(_link_wide(rest, source, width, num, den, region_docs, region_grams))
+    classes = same.join(written(linked, "links"), ["set_id", "set_check"], "left").select(
+        "set_id", "set_check", "n_grams", F.coalesce("class", "first_id").alias("class")
     )
     return described.join(classes, ["set_id", "set_check", "n_grams"], "left").select(
         F.col("id").alias(id_column),

@@ -73,3 +73,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert jaccard_classes(none).collect() == []
     twice = spark.createDataFrame([(5, "a b c", "", ""), (5, "a b c", "", ""), (None, "a", "", "")], SCHEMA)
     assert [tuple(r) for r in jaccard_classes(twice).collect()] == [(5, 1, 5), (5, 1, 5)]
+
+
+def test_an_id_with_two_texts_keeps_a_class_for_each(spark):
+    """The second text of id 3 is a copy of document 1; the first stands alone."""
+    copy, other = " ".join("abcdefgh"), " ".join("stuvwxyz")
+    near = copy + " i"
+    rows = [(1, copy, "", ""), (3, other, "", ""), (3, copy, "", ""), (4, near, "", "")]
+    got = jaccard_classes(spark.createDataFrame(rows, SCHEMA), width=1, percent=80).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 8, 1), (3, 8, 1), (3, 8, 3), (4, 9, 1)]
