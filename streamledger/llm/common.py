@@ -10,6 +10,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamledger.session import fresh_dir
 
@@ -30,6 +31,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Mark a written table of short rows for broadcast if it has at most ``rows`` rows.
+
+    A larger one is joined by a shuffle, as Spark plans it.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
     """A value made once in each Python worker process and kept between tasks.
 

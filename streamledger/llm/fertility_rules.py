@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm.common import read_table, tokenizer_file, worker_state, written
+from streamledger.llm.common import broadcast_if_small, read_table, tokenizer_file, worker_state, written
 from streamledger.llm.text_shape import shape
 
 REMEMBERED_WORDS = 300_000
@@ -116,23 +116,26 @@ def fertility_verdicts(docs: DataFrame, model: str) -> DataFrame:
     band for characters per token. Null and empty texts fail. Ids may be null or
     repeated; rows come back one for one. An empty table gives an empty result.
     """
-    measured = written(
-        docs.select(
-            "doc_id", _measures(model)(F.col("text").cast("string"), F.col("lang").cast("string")).alias("m")
-        ).select("doc_id", "m.*"),
-        "fertility",
-    )
+    measures = _measures(model)(F.col("text").cast("string"), F.col("lang").cast("string"))
+    measured = written(docs.select("doc_id", measures.alias("m")).select("doc_id", "m.*"), "fertility")
     # The spread of a mean shrinks with the root of the text's length.
     long_enough = measured.where(F.col("n_words") >= LEAST_WORDS)
-    middle = long_enough.groupBy("language").agg(
-        F.percentile_approx("chars_per_token", 0.5, 1000).alias("usual"), F.count("*").alias("texts")
+    middle = broadcast_if_small(
+        written(
+            long_enough.groupBy("language")
+            .agg(F.percentile_approx("chars_per_token", 0.5, 1000).alias("usual"), F.count("*").alias("texts"))
+            .where(F.col("texts") >= LEAST_DOCUMENTS),
+            "languages",
+        )
     )
     away = (F.col("chars_per_token") - F.col("usual")) * F.sqrt("n_tokens")
-    spread = (
-        long_enough.join(middle, "language").groupBy("language")
-        .agg((F.percentile_approx(F.abs(away), 0.5, 1000) * 1.4826).alias("spread"))
+    bands = broadcast_if_small(
+        written(
+            long_enough.join(middle, "language").groupBy("language", "usual")
+            .agg((F.percentile_approx(F.abs(away), 0.5, 1000) * 1.4826).alias("spread")),
+            "bands",
+        )
     )
-    bands = middle.join(spread, "language").where(F.col("texts") >= LEAST_DOCUMENTS)
     off = away / F.greatest("spread", F.lit(1e-9))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -140,7 +143,7 @@ def fertility_verdicts(docs: DataFrame, model: str) -> DataFrame:
     usual_split = F.coalesce(off.between(-MOST_BELOW, MOST_ABOVE), F.lit(True))
     varied = (F.col("token_entropy") >= LEAST_ENTROPY) | (F.col("n_tokens") < ENTROPY_TOKENS)
     return (
-        measured.join(bands.drop("texts"), "language", "left")
+        measured.join(bands, "language", "left")
         .withColumn("base_failed", base_failed)
         .withColumn(
             "kept", ~base_failed & usual_split & varied & (F.col("byte_share") <= MOST_BYTE_SHARE)
@@ -159,6 +162,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose text passes all rules."""
-    good = fertility_verdicts(docs, tokenizer_file("piece_bpe_32k.model")).where("kept")
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Rows of ``docs`` whose text passes all rules; rows without an id go."""
+    good = fertility_verdicts(docs, tokenizer_file("piece_bpe_32k.model")).where("kept").select("doc_id")
+    good = broadcast_if_small(written(good, "good-ids"), 1_000_000)
+    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
