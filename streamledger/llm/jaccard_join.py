@@ -36,6 +36,8 @@ REGION_DOCS = 6_000
 REGION_GRAMS = 4_000_000
 #: In memory, cells of up to so many sets are compared directly.
 CELL_DOCS = 1_500
+#: A region is cut around at most so many pivots at once.
+MOST_PIVOTS = 32
 
 
 def gram_set(text: str | None, width: int) -> np.ndarray:
@@ -216,17 +218,19 @@ def link_region(sets: list[np.ndarray], num: int, den: int, cell_docs: int = CEL
     label = np.arange(count)
     sizes = np.array([len(s) for s in sets])
     _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(count), sizes)
+    codes, owner = codes.astype(np.int32), np.repeat(np.arange(count, dtype=np.int32), sizes)
     shared = uses[codes] > 1  # an n-gram of one set only adds to no overlap
     codes, owner = codes[shared], owner[shared]
 
     def compare(members: np.ndarray, codes: np.ndarray, owner: np.ndarray) -> None:
-        place = np.full(count, -1)
+        place = np.full(count, -1, np.int32)
         place[members] = np.arange(len(members))
         order = np.argsort(codes, kind="stable")
-        _, group = np.unique(codes[order], return_inverse=True)
-        holders = place[owner[order]]
-        first = np.r_[np.flatnonzero(np.r_[True, group[1:] != group[:-1]]), len(group)]
+        codes, holders = codes[order], place[owner[order]]
+        starts = np.r_[True, codes[1:] != codes[:-1]]
+        group = np.cumsum(starts, dtype=np.int32) - 1
+        first = np.r_[np.flatnonzero(starts), len(group)].astype(np.int32)
+        del order, codes, owner, starts
         of_set = np.argsort(holders, kind="stable")
         bounds = np.searchsorted(holders[of_set], np.arange(len(members) + 1))
         own = sizes[members]
@@ -234,10 +238,10 @@ def link_region(sets: list[np.ndarray], num: int, den: int, cell_docs: int = CEL
             mine = group[of_set[bounds[i] : bounds[i + 1]]]
             if not len(mine):
                 continue
-            overlap = np.zeros(len(members), np.int64)
             length = first[mine + 1] - first[mine]
-            at = np.repeat(first[mine] - np.r_[0, np.cumsum(length)[:-1]], length)
-            overlap += np.bincount(holders[at + np.arange(len(at))], minlength=len(members))
+            at = np.repeat(first[mine] - np.cumsum(length, dtype=np.int32) + length, length)
+            at += np.arange(len(at), dtype=np.int32)
+            overlap = np.bincount(holders[at], minlength=len(members))
             linked = members[den * overlap >= num * (own + own[i] - overlap)]
             roots = np.unique(label[np.r_[members[i], linked]])
             if len(roots) > 1:
@@ -267,7 +271,7 @@ def _link(num: int, den: int):
         region = region.drop_duplicates("id").sort_values("id")
         ids = region["id"].to_numpy()
         label = link_region([np.frombuffer(g, np.uint64) for g in region["grams"]], num, den)
-        return pd.DataFrame({"id": ids, "root": ids[label]})
+        return pd.DataFrame({"a": ids, "b": ids[label]})
 
     return run
 
@@ -300,21 +304,19 @@ def _link_texts(width: int, num: int, den: int):
 
 
 def _near_pivots(num: int, den: int):
-    """Cells of each row, from its set and the pivots' sets of its region."""
+    """Cells of each row of a region's slice, from its set and the region's pivots."""
 
-    def run(grams: pd.Series, pivots: pd.Series) -> pd.Series:
-        out = []
-        for own, others in zip(grams, pivots, strict=True):
+    def run(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        others = [np.frombuffer(g, np.uint64) for g in pivots.sort_values("id")["grams"][:MOST_PIVOTS]]
+        near = []
+        for own in rows["grams"]:
             a = np.frombuffer(own, np.uint64)
-            d = []
-            for other in others:
-                b = np.frombuffer(other, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                d.append(1 - both / (len(a) + len(b) - both))
-            out.append(np.flatnonzero(cells(np.array([d]), 1 - num / den)[0]).tolist())
-        return pd.Series(out)
+            both = np.array([len(np.intersect1d(a, b, assume_unique=True)) for b in others])
+            d = 1 - both / (np.array([len(a) + len(b) for b in others]) - both)
+            near.append(np.flatnonzero(cells(d[None, :], 1 - num / den)[0]).tolist() if others else None)
+        return rows.drop(columns="slice").assign(cells=near)
 
-    return F.pandas_udf(run, "array<int>")
+    return run
 
 
 def fit_regions(
@@ -342,21 +344,20 @@ def fit_regions(
         cut = True
         rest = members.join(wide.select("region"), "region", "left_anti")
         wide_rows = members.join(wide, "region")
-        # About k pivots of each region, never more than 32, chosen by their hash.
+        # About k pivots of each region, chosen by their hash, meet each slice of it.
         draw = F.pmod(F.xxhash64("id", "region"), F.lit(1 << 30)) / (1 << 30)
-        pivots = (
-            wide_rows.where(draw * F.col("docs") < F.least(F.col("k") + 2, F.lit(16)))
-            .groupBy("region")
-            .agg(F.slice(F.collect_list("grams"), 1, 32).alias("pivots"))
+        drawn = wide_rows.where(draw * F.col("docs") < F.least(F.col("k") + 2, F.lit(16)))
+        pivots = written(drawn.select("region", "id", "grams", "k"), "pivots").withColumn(
+            "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("k") - 1))
         )
         placed = written(
-            wide_rows.join(pivots, "region", "left").withColumn(
-                "cells",
-                F.when(
-                    F.col("pivots").isNotNull(),
-                    _near_pivots(num, den)("grams", F.coalesce("pivots", F.array())),
-                ),
-            ).drop("pivots"),
+            wide_rows.withColumn("slice", F.pmod(F.xxhash64("id", F.lit("slice")), F.col("k")))
+            .groupBy("region", "slice")
+            .cogroup(pivots.groupBy("region", "slice"))
+            .applyInPandas(
+                _near_pivots(num, den),
+                "region long, id long, n_grams long, grams binary, k long, docs long, cells array<int>",
+            ),
             "cells",
         )
         reach = placed.groupBy("region").agg(
@@ -399,9 +400,8 @@ def _link_wide(
         texts.mapInArrow(_sets(width), "region long, id long, n_grams long, grams binary"), "regions"
     )
     members, _ = fit_regions(members, num, den, max_docs, max_grams)
-    links = members.groupBy("region").applyInPandas(_link(num, den), "id long, root long")
-    roots = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    own = crowded.join(roots.withColumnRenamed("node", "set_id"), "set_id")
+    roots = components(members.groupBy("region").applyInPandas(_link(num, den), "a long, b long"))
+    own = crowded.join(roots.withColumnRenamed("node", "set_id"), "set_id")  # others stay alone
     lowest = own.groupBy("root").agg(F.min("id").alias("class"))
     return own.join(lowest, "root").select("set_id", "set_check", "class")
 

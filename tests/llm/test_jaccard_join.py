@@ -82,3 +82,21 @@ def test_an_id_with_two_texts_keeps_a_class_for_each(spark):
     rows = [(1, copy, "", ""), (3, other, "", ""), (3, copy, "", ""), (4, near, "", "")]
     got = jaccard_classes(spark.createDataFrame(rows, SCHEMA), width=1, percent=80).collect()
     assert sorted(tuple(r) for r in got) == [(1, 8, 1), (3, 8, 1), (3, 8, 3), (4, 9, 1)]
+
+
+def test_a_large_group_of_near_copies(spark):
+    """Made-up copies of one text with an edit each, a chain that leads away from it, and others."""
+    draw = random.Random(3)
+    base = [f"b{i}" for i in range(100)]
+    rows = []
+    for i in range(90):
+        words = list(base)
+        words[draw.randrange(100)] = f"e{i}"
+        rows.append((i, " ".join(words)))
+    for i in range(12):
+        words = [f"c{j}" for j in range(4 * i)] + base[4 * i :]
+        rows.append((200 + i, " ".join(words)))
+    rows += [(300 + i, " ".join(draw.choices(base, k=40))) for i in range(10)]
+    df = spark.createDataFrame([(a, b, "x", None) for a, b in rows], SCHEMA)
+    got = jaccard_classes(df, width=1, percent=90, region_docs=40)
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute(rows, 1, 90)
