@@ -2,9 +2,9 @@
 
 Token weights are summed by source, language and topic. The table of these
 cells is raked: scaled until the shares of each source, of each language and of
-each topic are the wanted ones, all at once. A document is then sampled with a
-probability in proportion to its cell's factor. Documents are read twice and
-never shuffled as a whole; the rounds work on the small table of cells.
+each topic are the wanted ones, all at once, with no cell giving more than it
+has. A document is then sampled with its cell's probability. Documents are read
+twice and never shuffled as a whole; the rounds work on the small table of cells.
 """
 
 from __future__ import annotations
@@ -19,9 +19,13 @@ from streamledger.llm.common import read_table, written
 DIMENSIONS = ("source", "lang", "topic")
 #: Shares are wanted in proportion to the tokens to this power: below 1, small ones gain.
 FLATTEN = 0.7
-#: Share of all tokens that the sample is to hold.
+#: A flattened share is at most about so many times the value's own.
+MOST_LIFT = 4
+#: Share of all tokens that the sample is to hold, if the wanted shares allow it.
 KEEP = 0.7
-MAX_ROUNDS, TOLERANCE = 20, 0.002
+MAX_ROUNDS, TOLERANCE = 40, 0.002
+#: Rounds before the sample is made smaller for shares that stay short.
+SETTLING_ROUNDS = 3
 
 
 def topic() -> Column:
@@ -36,63 +40,89 @@ def topic() -> Column:
 
 
 def flattened_targets(cells: DataFrame, power: float = FLATTEN) -> DataFrame:
-    """(dimension, value, share) with shares in proportion to tokens to a power."""
+    """(dimension, value, share) with shares in proportion to tokens to a power.
+
+    No share is more than about MOST_LIFT times the value's own: a single stray
+    document in a rare language would otherwise shrink the whole sample.
+    """
     parts = []
     for d in DIMENSIONS:
-        sums = cells.groupBy(F.col(d).alias("value")).agg(F.pow(F.sum("tokens"), power).alias("wanted"))
-        total = sums.agg(F.sum("wanted").alias("total"))
+        sums = cells.groupBy(F.col(d).alias("value")).agg(F.sum("tokens").alias("own"))
+        total = sums.agg(F.sum("own").alias("total"), F.sum(F.pow("own", F.lit(power))).alias("all"))
+        own, flat = F.col("own") / F.col("total"), F.pow("own", F.lit(power)) / F.col("all")
         parts.append(
-            sums.join(F.broadcast(total)).select(F.lit(d).alias("dimension"), "value", (F.col("wanted") / F.col("total")).alias("share"))
+            sums.join(F.broadcast(total)).select(
+                F.lit(d).alias("dimension"), "value", F.least(flat, own * MOST_LIFT).alias("share")
+            )
         )
     return reduce(DataFrame.unionAll, parts)
 
 
-def rake(cells: DataFrame, targets: DataFrame) -> DataFrame:
-    """Cells (source, lang, topic, tokens) with the ``factor`` that meets the targets.
+def wanted_shares(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """(dimension, value, share, own) for every value of the cells; shares of a dimension add up to 1.
+
+    ``own`` is the value's share of all tokens, and its wanted share where ``targets`` has none.
+    """
+    parts = []
+    for d in DIMENSIONS:
+        sums = cells.groupBy(F.col(d).alias("_value")).agg(F.sum("tokens").alias("own"))
+        total = sums.agg(F.sum("own").alias("total"))
+        given = targets.where(F.col("dimension") == d).select("value", "share")
+        shares = sums.join(F.broadcast(total)).join(given, F.col("_value").eqNullSafe(F.col("value")), "left").select(
+            F.col("_value").alias("value"), (F.col("own") / F.col("total")).alias("own"),
+            F.coalesce("share", F.col("own") / F.col("total")).alias("share"),
+        )
+        whole = shares.agg(F.greatest(F.sum("share"), F.lit(1e-12)).alias("whole"))
+        parts.append(
+            shares.join(F.broadcast(whole)).select(
+                F.lit(d).alias("dimension"), "value", (F.col("share") / F.col("whole")).alias("share"), "own"
+            )
+        )
+    return written(reduce(DataFrame.unionAll, parts), "shares")
+
+
+def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
+    """Cells (source, lang, topic, tokens) with the ``probability`` that meets the targets.
 
-    Values without a target keep their own share. Rounds end when no share is
-    off by more than TOLERANCE of itself, or after MAX_ROUNDS.
+    No probability is over 1, so a value can give no more tokens than it has.
+    The sample holds ``keep`` of all tokens, or less where the shares can only
+    be met by a smaller one. ``factor`` is the probability over the share kept.
+    Rounds end when no share is off by more than TOLERANCE of itself, or after
+    MAX_ROUNDS, as for targets that contradict each other.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    fitted = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(MAX_ROUNDS):
-        fitted = fitted.withColumn("_off", F.lit(0.0))
+    wanted = wanted_shares(cells, targets)
+    most = wanted.where("share > 0").agg(F.min(F.col("own") / F.col("share"))).first()[0]
+    kept = min(keep, 1.0 if most is None else most)
+    fitted = cells.withColumn("probability", F.lit(kept))
+    for turn in range(MAX_ROUNDS):
+        fitted = fitted.withColumns({"_off": F.lit(0.0), "_short": F.lit(1.0), "_over": F.lit(1.0)})
         for d in DIMENSIONS:
-            wanted = targets.where(F.col("dimension") == d).select(F.col("value").alias("_wanted"), "share")
             now = fitted.groupBy(F.col(d).alias("_value")).agg(
-                F.sum(F.col("tokens") * F.col("factor")).alias("_now")
+                F.sum(F.col("tokens") * F.col("probability")).alias("_now")
             )
-            steps = now.join(wanted, F.col("_value").eqNullSafe(F.col("_wanted")), "left").select(
-                "_value", F.coalesce(F.col("share") * total / F.col("_now"), F.lit(1.0)).alias("_step")
+            steps = now.join(
+                wanted.where(F.col("dimension") == d), F.col("_value").eqNullSafe(F.col("value"))
+            ).select(
+                "_value",
+                F.when(F.col("_now") > 0, F.col("share") * (kept * total) / F.col("_now")).otherwise(1.0).alias("_step"),
             )
+            raised = F.col("probability") * F.col("_step")
             fitted = fitted.join(steps, F.col(d).eqNullSafe(F.col("_value"))).select(
-                *DIMENSIONS, "tokens", (F.col("factor") * F.col("_step")).alias("factor"),
+                *DIMENSIONS, "tokens", F.least(F.lit(1.0), raised).alias("probability"),
                 F.greatest("_off", F.abs(F.col("_step") - 1)).alias("_off"),
+                F.greatest("_short", "_step").alias("_short"), F.greatest("_over", raised).alias("_over"),
             )
         fitted = written(fitted, "raked")
-        most = fitted.agg(F.max("_off")).first()[0]
-        fitted = fitted.drop("_off")
-        if most is None or most <= TOLERANCE:
-            break
-    return fitted
-
-
-def with_probability(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """Add ``probability``: in proportion to ``factor``, at most 1, ``keep`` of all tokens expected."""
-    rate = 1.0
-    for _ in range(12):  # what the limit of 1 takes away is spread over the rest
-        full = F.col("factor") * rate >= 1
-        row = cells.agg(
-            F.sum("tokens"), F.sum(F.when(full, F.col("tokens")).otherwise(0)),
-            F.sum(F.when(~full, F.col("tokens") * F.col("factor"))),
-        ).first()
-        if not row[0] or not row[2]:
+        off, short, over = fitted.agg(F.max("_off"), F.max("_short"), F.max("_over")).first()
+        fitted = fitted.drop("_off", "_short", "_over")
+        if off is None or off <= TOLERANCE:
             break
-        new = max(0.0, keep * row[0] - row[1]) / row[2]
-        if abs(new - rate) < 1e-6 * rate:
-            break
-        rate = new
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("factor") * rate))
+        # Shares still short although full cells were raised again: only a smaller sample can have them.
+        if turn >= SETTLING_ROUNDS and over > 1 + TOLERANCE:
+            kept *= max(1 / short, 0.9)
+    held = fitted.agg(F.sum(F.col("tokens") * F.col("probability"))).first()[0] or 1.0
+    return fitted.withColumn("factor", F.col("probability") * (total / held))
 
 
 def mix_documents(docs: DataFrame, targets: DataFrame | None = None, keep: float = KEEP) -> DataFrame:
@@ -108,9 +138,7 @@ def mix_documents(docs: DataFrame, targets: DataFrame | None = None, keep: float
     size = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)).cast("long")
     rows = docs.drop(*added).withColumns({"topic": topic(), "n_tokens": size})
     cells = written(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    fitted = written(
-        with_probability(rake(cells, flattened_targets(cells) if targets is None else targets), keep), "mix"
-    )
+    fitted = written(rake(cells, flattened_targets(cells) if targets is None else targets, keep), "mix")
     fitted = fitted.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor", "probability")
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix")), F.lit(1 << 40)) / (1 << 40)
     alike = reduce(Column.__and__, [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS])

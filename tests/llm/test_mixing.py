@@ -35,6 +35,24 @@ def test_shares_meet_given_targets(spark, docs):
             assert r.drawn == pytest.approx(r.expected, rel=0.3)
 
 
+def test_shares_meet_flattened_targets_at_the_default_settings(spark, sf01):
+    mixed = mixing.mixed_documents(spark, sf01).toPandas()
+    expected = mixed.n_tokens * mixed.probability
+    assert mixed.probability.max() <= 1
+    assert 0.25 < expected.sum() / mixed.n_tokens.sum() <= mixing.KEEP
+    for d in mixing.DIMENSIONS:
+        flat = mixed.groupby(d).n_tokens.sum() ** mixing.FLATTEN
+        shares = expected.groupby(mixed[d]).sum() / expected.sum()
+        assert shares.to_dict() == pytest.approx((flat / flat.sum()).to_dict(), rel=0.01)
+
+
+def test_a_stray_value_does_not_shrink_the_sample(spark, docs):
+    stray = spark.createDataFrame([(-1, "word", "xx", "big", "x")], docs.schema)
+    mixed = mixing.mix_documents(docs.union(stray))
+    kept = mixed.agg(F.sum(F.col("n_tokens") * F.col("probability")) / F.sum("n_tokens")).first()[0]
+    assert kept > 0.2
+
+
 def test_odd_rows(spark, docs):
     assert mixing.mix_documents(docs.limit(0)).collect() == []
     odd = spark.createDataFrame([(None, None, None, None), (1, "", "en", "a"), (1, "", "en", "a"), (2, "x" * 10**5, "", "a")], "doc_id long, text string, lang string, source string")
