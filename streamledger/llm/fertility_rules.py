@@ -5,7 +5,8 @@ for the characters of any ordinary text of a language. Symbol noise, tables
 and shouting need more, boilerplate loops use few different tokens, and text in
 an unknown script falls back to bytes. The usual characters per token and their
 spread are measured over all documents of a language, so no language needs
-constants of its own.
+constants of its own. A language with few documents leans on those of its
+script and on the spread of all documents, so every text is judged.
 """
 
 from __future__ import annotations
@@ -27,15 +28,19 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 #: Characters per token may be so many spreads below or above the language's median.
 MOST_BELOW, MOST_ABOVE = 3.5, 12.0
-#: Languages with fewer documents have no band of their own.
+#: Languages with fewer documents take the spread of all documents.
 LEAST_DOCUMENTS = 50
+#: The median of their script counts in theirs as so many documents.
+SCRIPT_WEIGHT = 2
+#: Spread of ordinary texts in any language, for tables too small to show one.
+LEAST_SPREAD = 1.0
 MOST_BYTE_SHARE = 0.25
 #: Bits per token that texts of at least ENTROPY_TOKENS tokens must have.
 LEAST_ENTROPY, ENTROPY_TOKENS = 4.5, 100
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, token_entropy double, language string"
+    "n_tokens long, chars_per_token double, byte_share double, token_entropy double, language string, script string"
 )
 
 
@@ -70,10 +75,12 @@ class Vocabulary:
 
 def script(text: str) -> str:
     """The writing system of most letters of a text, such as LATIN; '' without letters."""
-    letters = Counter(c for c in text if c.isalpha())
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else ""
     systems: Counter[str] = Counter()
-    for c, n in letters.items():
-        systems[unicodedata.name(c, "UNKNOWN").split()[0]] += n
+    for c, n in Counter(text).items():
+        if c.isalpha():
+            systems[unicodedata.name(c, "UNKNOWN").split()[0]] += n
     return min(systems, key=lambda s: (-systems[s], s)) if systems else ""
 
 
@@ -84,6 +91,7 @@ def measure(text: str | None, language: str | None, vocabulary: Vocabulary) -> t
     ids, codes = vocabulary.look_up(words)
     own = shape(data, words, codes)
     n = len(ids)
+    writing = script(text or "")
     uses = np.bincount(ids, minlength=vocabulary.size) if n else np.zeros(vocabulary.size)
     share = uses[uses > 0] / max(n, 1)
     return (
@@ -91,7 +99,7 @@ def measure(text: str | None, language: str | None, vocabulary: Vocabulary) -> t
         own.word_chars / n if n else 0.0,
         float(uses[vocabulary.byte].sum() / n) if n else 0.0,
         float(-(share * np.log2(share)).sum()) if n else 0.0,
-        language or script(text or ""),
+        language or writing, writing,
     )
 
 
@@ -112,31 +120,46 @@ def fertility_verdicts(docs: DataFrame, model: str) -> DataFrame:
     ``base_failed``: fewer than ten words, or over a fifth of the words in
     repeated passages. ``kept``: not ``base_failed``, and characters per token,
     byte share and token entropy within their bands. Without ``lang``, a text
-    is judged among those of its script; groups of under 50 documents have no
-    band for characters per token. Null and empty texts fail. Ids may be null or
+    is judged among those of its script. The band of a group of under 50
+    documents has its own median, drawn towards that of the script (or of all
+    documents, if the script is as rare), and the spread of all documents. Null and empty texts fail. Ids may be null or
     repeated; rows come back one for one. An empty table gives an empty result.
     """
     measures = _measures(model)(F.col("text").cast("string"), F.col("lang").cast("string"))
     measured = written(docs.select("doc_id", measures.alias("m")).select("doc_id", "m.*"), "fertility")
     # The spread of a mean shrinks with the root of the text's length.
     long_enough = measured.where(F.col("n_words") >= LEAST_WORDS)
+    median = F.percentile_approx("chars_per_token", 0.5, 1000)
+    many = F.col("texts") >= LEAST_DOCUMENTS
+    everywhere = long_enough.agg(median).first()[0]
+    scripts = long_enough.groupBy("script").agg(median.alias("near"), F.count("*").alias("texts")).where(many)
+    near = F.coalesce("near", F.lit(everywhere).cast("double"))
     middle = broadcast_if_small(
         written(
             long_enough.groupBy("language")
-            .agg(F.percentile_approx("chars_per_token", 0.5, 1000).alias("usual"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= LEAST_DOCUMENTS),
+            .agg(median.alias("own"), F.count("*").alias("texts"), F.mode("script", True).alias("script"))
+            .join(scripts.drop("texts"), "script", "left")
+            .select(
+                "language", "own", "texts",
+                F.when(many, F.col("own"))
+                .otherwise((F.col("own") * F.col("texts") + near * SCRIPT_WEIGHT) / (F.col("texts") + SCRIPT_WEIGHT))
+                .alias("usual"),
+            ),
             "languages",
         )
     )
-    away = (F.col("chars_per_token") - F.col("usual")) * F.sqrt("n_tokens")
+    away = lambda usual: (F.col("chars_per_token") - F.col(usual)) * F.sqrt("n_tokens")
+    spread = F.percentile_approx(F.abs(away("own")), 0.5, 1000) * 1.4826
+    placed = long_enough.join(middle, "language")
+    common = max(placed.agg(spread).first()[0] or 0.0, LEAST_SPREAD)
     bands = broadcast_if_small(
         written(
-            long_enough.join(middle, "language").groupBy("language", "usual")
-            .agg((F.percentile_approx(F.abs(away), 0.5, 1000) * 1.4826).alias("spread")),
+            placed.groupBy("language", "usual", "texts").agg(spread.alias("spread"))
+            .select("language", "usual", F.when(many, F.col("spread")).otherwise(common).alias("spread")),
             "bands",
         )
     )
-    off = away / F.greatest("spread", F.lit(1e-9))
+    off = away("usual") / F.greatest("spread", F.lit(1e-9))
     base_failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
@@ -148,7 +171,7 @@ def fertility_verdicts(docs: DataFrame, model: str) -> DataFrame:
         .withColumn(
             "kept", ~base_failed & usual_split & varied & (F.col("byte_share") <= MOST_BYTE_SHARE)
         )
-        .drop("usual", "spread")
+        .drop("usual", "spread", "script")
     )
 
 

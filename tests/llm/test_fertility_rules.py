@@ -51,3 +51,18 @@ def test_good_documents_stay_and_junk_goes(spark, sf001):
     junk = [r.kept for r in rows if r.quality == 0]
     assert sum(good) >= 0.98 * len(good)
     assert sum(junk) <= 0.4 * len(junk)
+
+
+def test_languages_with_few_documents_are_judged_too(spark, sf01):
+    labels = read_table(spark, sf01, "labels").select("doc_id", "quality")
+    docs = read_table(spark, sf01, "documents").join(labels, "doc_id").select("doc_id", "text", "lang", "quality")
+    few = docs.where("lang = 'fr' AND quality = 1").orderBy("doc_id").limit(25)
+    # Made-up junk: French texts in capitals, in a language of 28 documents.
+    shout = docs.where("lang = 'fr' AND quality = 1 AND length(text) > 1500").orderBy("doc_id").limit(3).selectExpr(
+        "-1 - doc_id AS doc_id", "upper(text) AS text", "'fr' AS lang", "0 AS quality"
+    )
+    table = docs.where("lang = 'en'").limit(600).union(few).union(shout)
+    rows = fertility_rules.fertility_verdicts(table, tokenizer_file("piece_bpe_32k.model")).collect()
+    assert [r.kept for r in rows if r.doc_id < 0] == [False] * 3
+    french = [r.kept for r in rows if r.language == "fr" and r.doc_id >= 0 and not r.base_failed]
+    assert sum(french) >= 0.9 * len(french) > 0
