@@ -203,9 +203,13 @@ def on_time_panes(spark: SparkSession, folder: str) -> DataFrame:
     return _panes(spark, folder, "ON_TIME")
 
 
-def late_panes(spark: SparkSession, folder: str) -> DataFrame:
-    """Late firings: windows re-emitted for late rows within the allowed lateness."""
-    return _panes(spark, folder, "LATE")
+def late_panes(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
+    """Late firings: windows re-emitted for late rows within the allowed lateness.
+
+    Rows are late against earlier micro-batches, so ``paths`` are those of a
+    speed layer that read its topic in several.
+    """
+    return pane_firings(pane_log(spark, paths)).where(F.col("timing") == "LATE")
 
 
 def late_order_drop(spark: SparkSession, folder: str) -> DataFrame:
