@@ -5,6 +5,8 @@ numbers are its bucket. A query looks into its own bucket and into those it woul
 fall into if it moved over the nearest step borders, closest first. Candidates of
 all tables are ranked by their exact distance. The step width follows the distance
 of tenth neighbours in a sample, so that a neighbour rarely lies two steps away.
+Queries that find too few, as isolated vectors among dense groups do, look again
+with steps fitted on them, and what is still short is compared with every vector.
 """
 
 from __future__ import annotations
@@ -52,10 +54,10 @@ class Hashes:
         return (vectors @ self.lines + self.shift).reshape(-1, TABLES, LINES)
 
 
-def tenth_distance(vectors: np.ndarray) -> float:
-    """Median distance to the tenth neighbour among different vectors of a sample."""
+def tenth_distance(vectors: np.ndarray, some: np.ndarray | None = None) -> float:
+    """Median distance to the tenth neighbour among different vectors of a sample, from ``some`` of them."""
     vectors = np.unique(vectors, axis=0)
-    some = vectors[:: 1 + len(vectors) // 300]
+    some = vectors[:: 1 + len(vectors) // 300] if some is None else some
     far = np.sqrt(np.maximum((some**2).sum(1)[:, None] + (vectors**2).sum(1) - 2 * some @ vectors.T, 0))
     return float(np.median(np.sort(far, axis=1)[:, min(10, len(vectors) - 1)])) or 1.0
 
@@ -99,12 +101,42 @@ def _closest(k: int):
     return run
 
 
+def _looked_up(index: DataFrame, asked: DataFrame, k: int, block: int) -> DataFrame:
+    """(query_id, vec_id, score) of the closest rows in the buckets that each query looks into."""
+    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    sizes = written(sizes, "bucket-sizes")
+    index = index.join(sizes, "bucket").select(
+        "bucket", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector"
+    )
+    asked = asked.join(sizes.toDF("bucket", "dealt"), "bucket").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("dealt") - 1)).alias("block"),
+        "vec_id", "vector",
+    )
+    found = index.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block")).applyInPandas(
+        _closest(k), "query_id long, vec_id long, score double"
+    )
+    return _ranked(found, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the ``k`` closest rows of each query."""
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    ranked = found.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _short(asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Queries with fewer than ``k`` rows found."""
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    return written(asked.join(full, "vec_id", "left_anti"), "short-queries")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query.
 
     Both tables have vec_id and embedding. ``score`` is the Euclidean distance in
     double precision; a query is never its own neighbour; ties go to the smaller
-    vec_id. Rows with a null id, and vectors that are null, zero, of another
+    vec_id. A query has fewer than ``k`` only if the table has no more. Rows with a null id, and vectors that are null, zero, of another
     length than most or with null or non-finite parts, take no part. Repeated
     rows count once. Without usable vectors the result is empty.
     """
@@ -125,27 +157,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int = BL
     first = Window.partitionBy("embedding").orderBy("vec_id")
     rows = rows.where(F.size("embedding") == length).withColumn("_copy", F.row_number().over(first))
     made = "bucket string, vec_id long, vector binary"
-    index = rows.where(F.col("_copy") <= k + 1).drop("_copy").mapInPandas(_buckets(hashes, 1), made)
-    index = written(index.distinct(), "buckets")
+    rows = rows.where(F.col("_copy") <= k + 1).drop("_copy")
+    index = written(rows.mapInPandas(_buckets(hashes, 1), made).distinct(), "buckets")
     asked = usable(queries).where(F.size("embedding") == length).dropDuplicates(["vec_id"])
-    asked = asked.mapInPandas(_buckets(hashes, PROBES), made)
-    sizes = index.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    sizes = written(sizes, "bucket-sizes")
-    index = index.join(sizes, "bucket").select(
-        "bucket", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector"
-    )
-    asked = asked.join(sizes.toDF("bucket", "dealt"), "bucket").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("dealt") - 1)).alias("block"),
-        "vec_id", "vector",
-    )
-    found = (
-        index.groupBy("bucket", "block").cogroup(asked.groupBy("bucket", "block"))
-        .applyInPandas(_closest(k), "query_id long, vec_id long, score double").distinct()
-    )
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
+    found = written(_looked_up(index, asked.mapInPandas(_buckets(hashes, PROBES), made), k, block), "neighbours")
+    short = _short(asked, found, k)
+    some = short.limit(300).toPandas()["embedding"]
+    if some.empty:
+        return found
+    wide = Hashes(length, WIDTH * tenth_distance(fitted, np.stack(some)))
+    again = _looked_up(
+        written(rows.mapInPandas(_buckets(wide, 1), made).distinct(), "wide-buckets"),
+        short.mapInPandas(_buckets(wide, PROBES), made), k, block,
     )
+    found = written(_ranked(found.unionByName(again), k), "more-neighbours")
+    # One bucket for all: every vector is in the first table once.
+    whole = index.where(F.col("bucket").startswith("0,")).withColumn("bucket", F.lit("all"))
+    left = _short(short, found, k).mapInPandas(_buckets(hashes, 1), made)
+    left = left.where(F.col("bucket").startswith("0,")).withColumn("bucket", F.lit("all"))
+    return _ranked(found.unionByName(_looked_up(whole, left, k, block)), k)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

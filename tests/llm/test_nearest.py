@@ -43,3 +43,25 @@ def test_odd_vectors_ties_and_small_blocks(spark):
     expected = brute(rows, [0, 20, 100, 104])
     assert [(r.query_id, r.score, r.vec_id) for r in got] == [(q, s, i) for q in expected for s, i in expected[q]]
     assert ann.nearest(df.limit(0), queries.limit(0)).collect() == []
+
+
+def test_isolated_vectors_among_dense_groups_find_ten(spark):
+    draw = np.random.default_rng(3)
+    groups = np.repeat(draw.normal(size=(60, 16)), 30, axis=0) + draw.normal(size=(1800, 16)) * 1e-3
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack([groups, draw.normal(size=(60, 16)) * 3]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = [*range(0, 1800, 60), *range(1800, 1860)]
+    expected = brute(rows, asked)
+    found = {}
+    for r in ann.nearest(df, df.where(df.vec_id.isin(asked))).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert {q: len(found.get(q, ())) for q in asked} == dict.fromkeys(asked, 10)
+    hits = sum(len({i for _, i in expected[q]} & found[q]) for q in asked)
+    assert hits >= 0.9 * 10 * len(asked)
+
+
+def test_tiny_table_gives_all_others(spark):
+    rows = [(i, [float(10**i), 1.0, -float(i)]) for i in range(5)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = ann.nearest(df, df).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q, own in brute(rows, range(5)).items() for _, i in own]
