@@ -3,7 +3,8 @@
 Two words are alike by the letter triples that both hold in order, gaps allowed;
 each letter skipped halves a triple's weight. An insult with letters inserted
 or an ending changed stays close to the insult, while an ordinary word that only
-starts the same is told apart by the triples at its end.
+starts the same is told apart by the triples at its end. Letters that stand
+alone in a row, as in a word spaced out to hide it, are read as one word too.
 
 Labels belong to whole documents, so the toxic sentences must be found first: a
 word that stands in far more different contexts in toxic documents than in others
@@ -16,6 +17,7 @@ summing a few weights, whatever the number of landmarks.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from typing import NamedTuple
 
@@ -38,6 +40,9 @@ REMEMBERED_WORDS = 300_000
 LEAST_CONTEXTS, LEAST_RATIO = 4, 8
 THRESHOLD = 0.3
 
+#: Three or more letters in a row that stand alone, each with up to two marks.
+SPACED = re.compile(r"(?<!\S)[^\W\d_][^\w\s]{0,2}(?:\s+[^\W\d_][^\w\s]{0,2}){2,}(?!\S)")
+
 #: Positions of a triple after its first letter, and its weight.
 STEPS = [(j, k, DECAY ** (k - 2)) for j in range(1, SPAN - 1) for k in range(j + 1, SPAN)]
 
@@ -53,6 +58,12 @@ def letters(word: str) -> bytes:
     return bytes([*codes, 0])
 
 
+def spaced_words(text: str) -> list[bytes]:
+    """Words spelt with spaces, each also without its first letter, which may be a word such as 'a'."""
+    runs = ["".join(run.split()) for run in SPACED.findall(text)]
+    return [w.encode("utf-8", "replace") for run in runs for w in (run, run[1:])]
+
+
 def triples(words: list[bytes]):
     """For words of letter codes: row, triple code and weight of every triple, rows scaled alike."""
     size = np.array([len(w) for w in words])
@@ -150,6 +161,8 @@ class Toxicity(NamedTuple):
         out = np.empty((len(texts), 3))
         for i, text in enumerate(texts):
             words = (text or "").encode("utf-8", "replace").split()
+            length = len(words)
+            words += spaced_words(text or "")
             if new := [w for w in set(words) if w not in known]:
                 if len(known) + len(new) > REMEMBERED_WORDS:
                     known.clear()
@@ -160,7 +173,7 @@ class Toxicity(NamedTuple):
                     known.update(zip(part, self.words.margins(codes).tolist()))
             margins = np.fromiter(map(known.__getitem__, words), float, len(words))
             out[i] = (
-                max(margins.max(initial=-2.0), -2.0), np.log1p((margins > 0).sum()), np.log1p(len(words)) / 5,
+                max(margins.max(initial=-2.0), -2.0), np.log1p((margins > 0).sum()), np.log1p(length) / 5,
             )
         return out
 

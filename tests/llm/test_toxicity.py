@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
+
 from streamledger.llm import toxicity
 from streamledger.llm.common import read_table
 
@@ -28,6 +30,9 @@ def test_inserted_letters_and_marks():
     for word in [*insults, "GRUNTWIG!!", "g.r.u.n.t.w.i.g", "grunxtwig", "blockqhead", "nit-wit", "muckfaces"]:
         assert margin(word) > 0, word
     assert sum(margin(w) > 0 for w in clean) <= 2
+    spaced = ["bati lo g r u n t w i g menko", "ruti a n i t w i t", "B. L. O. C. K. H. E. A. D.", "m u c k\nf a c e", "bati r u t i l o", "b a lo"]
+    found = toxicity.Toxicity(model, None).features(pd.Series(spaced), {})[:, 0] > 0
+    assert found.tolist() == [True] * 4 + [False] * 2
 
 
 def test_odd_rows(spark):
