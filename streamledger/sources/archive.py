@@ -139,7 +139,7 @@ def latest_pane_lines(lines: DataFrame, files: DataFrame | None = None) -> DataF
 def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Write (file_name, value) lines as the partitioned archive text dataset.
 
-    One task writes each file, lines in their current order within it.
+    Each task writes its lines of a file as one part, in their current order.
     With ``mode="overwrite"`` only the files present in ``lines`` are
     replaced (dynamic partition overwrite), so a replayed write is harmless.
     """

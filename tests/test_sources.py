@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from streamledger.plans.archive import compact_archive
 from streamledger.schemas import ENVELOPE
 from streamledger.session import fresh_dir
 from streamledger.sources import archive, topics
@@ -83,3 +84,20 @@ def test_file_listing_of_plain_text_files(spark):
     listed = [r.file_name for r in archive.archive_files(spark, root).collect()]
     scanned = {r.file_name for r in archive.scan_archive(spark, root).collect()}
     assert listed == ["orders-0001.txt"] and scanned == {"orders-0001.txt"}
+
+
+def test_a_busy_window_is_compacted_by_several_tasks(spark, tmp_path):
+    name = "archive/run-0000/orders-2024-03-01T07:00:00.000Z-2024-03-01T08:00:00.000Z-pane-0-last-00000-of-00001"
+    lines = spark.range(0, 40_000, 1, 8).select(
+        F.lit(name).alias("file_name"), F.sha2(F.col("id").cast("string"), 256).alias("value")
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        compact_archive(lines, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "out").rglob("part-*"))) > 1
+    written = spark.read.text(str(tmp_path / "out")).select("value")
+    assert sorted(written.collect()) == sorted(lines.select("value").collect())
