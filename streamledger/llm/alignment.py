@@ -13,10 +13,10 @@ up by hash; the pair stored at that place must be the one asked for.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,14 +28,16 @@ from streamledger.llm.common import read_table, tokenizer_file, worker_state, wr
 from streamledger.llm.perfect_hash import PerfectHash, build
 
 SPACE = "▁"
-#: Pieces of text whose alignment a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 100_000
+#: Characters of text that a worker aligns at once; a longer text is aligned by itself.
+CHUNK = 4_000_000
 #: Distinct pairs of one hash function, and of all functions that workers hold at once.
 SEGMENT, AT_ONCE = 250_000, 8_000_000
 #: Vectors that one task adds up.
 FAN = 16
 #: Ids of the second vocabulary stay below this, so that a pair fits into one number.
 PAIR = 1 << 32
+#: How byte-level vocabularies of this kind cut texts before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COLUMNS = {
     "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long",
     "n_best": "long", "count_sum": "long", "groups_sha256": "string",
@@ -53,86 +55,111 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def overlay(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]):
-    """(groups, pairs) of two tokenizations of the same bytes.
+class Side:
+    """Tokens of one vocabulary over the bytes of some words in a row."""
 
-    ``groups`` is their text, ``a1,a2|b1;a3|b2,b3``; ``pairs`` lists the ids of all tokens
-    whose bytes overlap as ``a * PAIR + b``.
+    def __init__(self, ids: list[list[int]], sizes: np.ndarray):
+        self.per_word = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, self.per_word.sum())
+        self.ends = np.cumsum(sizes[self.ids])
+
+
+class Overlay:
+    """Both vocabularies' tokens of some words, laid over the same bytes.
+
+    A link is a stretch of bytes without the end of any token in it: it lies in one token of
+    each side, and no two stretches lie in the same two. A group ends where tokens of both end.
     """
-    groups, pairs = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = a_sizes[0], b_sizes[0]
-    while True:
-        pairs.append(a[i] * PAIR + b[j])
-        at = min(end_a, end_b)
-        ended = end_a == end_b
-        if end_a == at:
-            i += 1
-            end_a += a_sizes[i] if i < len(a) else 0
-        if end_b == at:
-            j += 1
-            end_b += b_sizes[j] if j < len(b) else 0
-        if ended:
-            groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-            first_a, first_b = i, j
-            if i == len(a) or j == len(b):
-                return groups, pairs
+
+    def __init__(self, a: Side, b: Side):
+        self.a, self.b = a, b
+        size, word = len(a.per_word), np.repeat(np.arange(len(a.per_word)), a.per_word)
+        ends = np.union1d(a.ends, b.ends)
+        in_a = np.searchsorted(a.ends, ends)
+        self.pairs = a.ids[in_a] * PAIR + b.ids[np.searchsorted(b.ends, ends)]
+        self.word = word[in_a]
+        self.common = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        groups = np.bincount(word[np.searchsorted(a.ends, self.common)], minlength=size)
+        links = np.bincount(self.word, minlength=size)
+        #: Tokens of a, tokens of b, groups and links of each word.
+        self.counts = np.stack([a.per_word, b.per_word, groups, links], axis=1)
+
+    def texts(self, labels: list[np.ndarray]) -> list[str]:
+        """Each word's groups as text, ``a1,a2|b1;a3|b2,b3;``."""
+        places, names = [], []
+        for side, (tokens, own) in enumerate(((self.a, labels[0]), (self.b, labels[1]))):
+            group = np.searchsorted(self.common, tokens.ends)
+            last = self.common[group] == tokens.ends
+            places.append(2 * group + side)
+            names.append(own[last.astype(int), tokens.ids])
+        ordered = np.concatenate(names)[np.argsort(np.concatenate(places), kind="stable")].tolist()
+        ends = np.cumsum(self.a.per_word + self.b.per_word).tolist()
+        return ["".join(ordered[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 class Aligner:
     """Aligns texts under a byte-level vocabulary (a) and a SentencePiece one (b).
 
     No token of either reaches over a single space between two visible characters into the
-    word before it. Texts are cut there, and each distinct piece is aligned once.
+    word before it. Texts are cut there, and each distinct word of a chunk is aligned once.
     """
 
     def __init__(self, a_path: str, b_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.a_bytes = {
-            i: bytes(letters[c] for c in token)
-            for token, i in self.a.get_vocab(with_added_tokens=False).items()
-            if all(c in letters for c in token)
-        }
+
+        with open(a_path, encoding="utf-8") as file:
+            spec = json.load(file)
+        letters, ids = byte_letters(), spec["model"]["vocab"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+        before = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or before.get("type") != "ByteLevel" or merged != sorted(merged):
+            raise ValueError(f"{a_path} is not a plain byte-level vocabulary in the order of its merges")
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in t): i for t, i in ids.items() if t not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=b_path)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
-            raise ValueError("the model has pieces that reach over a space, which is not supported")
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
-            for i, p in enumerate(pieces)
+            raise ValueError(f"{b_path} has pieces that reach over a space, which is not supported")
+        a_bytes = dict.fromkeys(range(max(ids.values()) + 1), b"") | {i: t for t, i in ranks.items()}
+        self.bytes = [
+            [a_bytes[i] for i in sorted(a_bytes)],
+            [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
+             for i, p in enumerate(pieces)],
+        ]
+        self.sizes = [np.array(list(map(len, b))) for b in self.bytes]
+        #: Each id as text, before more tokens of its side and as the last of its side in a group.
+        self.labels = [
+            np.array([[f"{i}{stop}" for i in range(len(b))] for stop in ("," + end)], object)
+            for b, end in zip(self.bytes, "|;")
         ]
         self.cut = re.compile(r"(?<=\S) (?=\S)").split
-        self.known: dict[str, tuple | None] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        """The pieces of a text, each without the space before it; their alignments are known."""
-        parts = self.cut(text)
-        new = set(parts).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = set(parts)
-            self.learn(list(new))
-        return parts
-
-    def learn(self, parts: list[str]) -> None:
-        """Keep (ids of a, ids of b, groups, their text, pairs) of each part, or None where bytes differ."""
-        ids_a = self.a.encode_batch_fast([" " + p for p in parts], add_special_tokens=False)
-        ids_b = self.b.encode(parts, num_threads=1)
-        for part, encoded, b in zip(parts, ids_a, ids_b):
-            a, whole = encoded.ids, (" " + part).encode("utf-8", "replace")
-            a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                self.known[part] = None
-                continue
-            groups, pairs = overlay(a, b, list(map(len, a_parts)), list(map(len, b_parts)))
-            self.known[part] = len(a), len(b), len(groups), ";".join(groups).encode(), np.array(pairs, np.int64)
+
+    def overlay(self, words: list[str]) -> tuple[Overlay, np.ndarray]:
+        """The words' overlay, each with a space before it, and whether both sides gave its bytes."""
+        whole = [(" " + w).encode("utf-8", "replace") for w in words]
+        ids = [self.a.encode_ordinary(" " + w) for w in words], self.b.encode(words, num_threads=1)
+        good = np.ones(len(words), bool)
+        spelt = lambda side, tokens: b"".join(map(self.bytes[side].__getitem__, tokens))
+        if any(spelt(side, chain.from_iterable(ids[side])) != b"".join(whole) for side in (0, 1)):
+            for i, text in enumerate(whole):
+                if not spelt(0, ids[0][i]) == spelt(1, ids[1][i]) == text:
+                    good[i], ids[0][i], ids[1][i] = False, [], []
+        return Overlay(Side(ids[0], self.sizes[0]), Side(ids[1], self.sizes[1])), good
+
+    def chunks(self, texts: pd.Series) -> Iterator[tuple[list[np.ndarray | None], Overlay]]:
+        """(places of each text's words in the overlay, overlay) for some texts at a time.
+
+        A text without tokens, by its own emptiness or because bytes differ, has None.
+        """
+        lengths = texts.str.len().fillna(0).cumsum().astype("int64")
+        for _, some in texts.groupby((lengths // CHUNK).to_numpy()):
+            parts = [self.cut(t) if t else [] for t in some]
+            numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+            overlay, good = self.overlay(list(numbers))
+            places = [np.fromiter(map(numbers.__getitem__, p), np.int64, len(p)) for p in parts]
+            yield [p if len(p) and good[p].all() else None for p in places], overlay
 
 
 def aligner(paths: tuple[str, str]) -> Aligner:
@@ -142,30 +169,16 @@ def aligner(paths: tuple[str, str]) -> Aligner:
 def _count_links(paths: tuple[str, str]):
     """Texts to (leaf, pair, links): how many links of each pair a task has seen."""
 
-    def totals(seen: Counter, known: dict) -> pd.DataFrame:
-        pairs = [known[p][4] for p in seen]
-        all_pairs = np.concatenate(pairs) if pairs else np.zeros(0, np.int64)
-        times = np.repeat(np.fromiter(seen.values(), np.int64, len(seen)), list(map(len, pairs)))
-        distinct, at = np.unique(all_pairs, return_inverse=True)
-        links = np.zeros(len(distinct), np.int64)
-        np.add.at(links, at, times)
-        return pd.DataFrame({"leaf": TaskContext.get().partitionId(), "pair": distinct, "links": links})
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tool, seen = aligner(paths), Counter()
-        known: dict[str, tuple] = {}
+        leaf = TaskContext.get().partitionId()
         for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    parts = tool.pieces(text)
-                    found = {p: tool.known[p] for p in set(parts).difference(known)}
-                    if None not in found.values():
-                        known |= found
-                        seen.update(parts)
-                    if len(known) > REMEMBERED:
-                        yield totals(seen, known)
-                        seen, known = Counter(), {}
-        yield totals(seen, known)
+            for places, overlay in aligner(paths).chunks(batch["text"]):
+                used = [p for p in places if p is not None]
+                if used:
+                    times = np.bincount(np.concatenate(used), minlength=len(overlay.counts))[overlay.word]
+                    pairs, at = np.unique(overlay.pairs, return_inverse=True)
+                    links = np.bincount(at, times).astype(np.int64)
+                    yield pd.DataFrame({"leaf": leaf, "pair": pairs, "links": links})[links > 0]
 
     return run
 
@@ -267,30 +280,20 @@ def _measured(paths: tuple[str, str], table):
     """Texts to their numbers of tokens, groups and links, with the links' counts."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tool, links = aligner(paths), table.value
-        numbers: dict[str, int] = {}
-        values = np.zeros((0, 6), np.int64)
+        tool = aligner(paths)
         for batch in batches:
             out = []
-            for text in batch:
-                parts = tool.pieces(text) if text else []
-                known = [tool.known[p] for p in parts]
-                if not parts or None in known:
-                    out.append((0, 0, 0, 0, 0, 0, ""))
-                    continue
-                new = list(set(parts).difference(numbers))
-                if new:
-                    if len(numbers) + len(new) > REMEMBERED:
-                        numbers, values, new = {}, values[:0], list(set(parts))
-                    rows = [tool.known[p] for p in new]
-                    sizes = np.array([len(r[4]) for r in rows])
-                    found = np.add.reduceat(links(np.concatenate([r[4] for r in rows])), np.cumsum(sizes) - sizes)
-                    counts = np.array([r[:3] for r in rows], np.int64)
-                    numbers |= {p: len(values) + i for i, p in enumerate(new)}
-                    values = np.concatenate([values, np.column_stack([counts, sizes, found])])
-                total = values[np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))].sum(axis=0)
-                digest = hashlib.sha256(b";".join([k[3] for k in known])).hexdigest()
-                out.append((*total.tolist(), digest))
+            for places, overlay in tool.chunks(batch):
+                found = np.zeros((len(overlay.counts), 2), np.int64)
+                np.add.at(found, overlay.word, table.value(overlay.pairs))
+                values = np.column_stack([overlay.counts, found])
+                texts = overlay.texts(tool.labels)
+                for own in places:
+                    if own is None:
+                        out.append((0, 0, 0, 0, 0, 0, ""))
+                        continue
+                    groups = "".join(map(texts.__getitem__, own))[:-1]
+                    out.append((*values[own].sum(axis=0).tolist(), hashlib.sha256(groups.encode()).hexdigest()))
             yield pd.DataFrame(out, columns=list(COLUMNS))
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
@@ -304,7 +307,7 @@ def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     and the text are laid over those of a SentencePiece vocabulary (``b_path``), which adds
     that space itself. ``n_best`` counts links whose pair is the most frequent one of its
     second id in the whole table; ``count_sum`` adds up the frequencies of all links; the
-    digest is that of the groups' text (see ``overlay``). Strings of special tokens are plain
+    digest is that of the groups' text, ``a1,a2|b1;a3|b2,b3``. Strings of special tokens are plain
     text. Texts that are null or empty, and those that a vocabulary does not give back byte
     for byte, have no tokens: zeros and an empty digest. Repeated rows count and appear again;
     an empty table gives none; other columns are left out.
