@@ -127,6 +127,13 @@ def new_message_id() -> Column:
     return F.concat(F.lit("messageId "), F.expr("uuid()"))
 
 
+def request_message_id(request_id: Column) -> Column:
+    """The message id of a request: the same each time the request is published."""
+    digest = F.md5(F.encode(request_id.cast("string"), "UTF-8"))
+    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return F.concat(F.lit("messageId "), uuid)
+
+
 def order_type_name(number: Column) -> Column:
     """Order type number to its name; unknown numbers are UNRECOGNIZED."""
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamledger.operators import ingest, routing
+from streamledger.operators.orders import with_window
 from streamledger.plans.common import read
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
@@ -172,6 +173,19 @@ def routed_all_formats(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def customer_counts_by_route_and_format(spark: SparkSession, folder: str) -> DataFrame:
+    """(window_start, window_end, format, route, customers): routed residents per publish hour."""
+    parts = []
+    for topic, fmt in CUSTOMER_TOPICS.items():
+        decoder = ingest.CUSTOMER_DECODERS[fmt]
+        valid, _ = ingest.split_rejects(decoder(read(spark, folder, topic), keep=["publish_time"]))
+        routed = with_window(routing.age_split(routing.resident_filter(valid)))
+        parts.append(routed.select("window_start", "window_end", F.lit(fmt).alias("format"), "route"))
+    return reduce(DataFrame.unionByName, parts).groupBy("window_start", "window_end", "format", "route").agg(
+        F.count("*").alias("customers")
+    )
+
+
 def reject_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """(topic, reason, rejects): undecodable messages per topic and reason.
 

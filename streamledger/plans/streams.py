@@ -18,9 +18,8 @@ from streamledger.plans.common import table_path
 from streamledger.schemas import AUDIT_TABLE, CUSTOMER_TABLE, LIVE_ORDERS_TABLE, ROUTED_TABLE
 from streamledger.session import fresh_dir, prepare
 from streamledger.sources import topics
-from streamledger.streaming import jobs
+from streamledger.streaming import jobs, live_table
 from streamledger.streaming.speed_layer import (
-    DECISIONS,
     SpeedLayerPaths,
     final_archive,
     pane_log,
@@ -212,23 +211,6 @@ def late_panes(spark: SparkSession, paths: SpeedLayerPaths) -> DataFrame:
     return pane_firings(pane_log(spark, paths)).where(F.col("timing") == "LATE")
 
 
-def late_order_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """(message_id, window_start, window_end, kept) of every decodable order."""
-    paths = _speed_layer(spark, folder, record_decisions=True)
-    decisions = jobs.read_batch_table(spark, paths.decisions, DECISIONS)
-    return decisions.select("message_id", "window_start", "window_end", "kept")
-
-
-def late_drop_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
-    """(window_start, window_end, early, late_kept, dropped) per window."""
-    log = pane_log(spark, _speed_layer(spark, folder)).where(F.col("timing") != "ON_TIME")
-    return log.groupBy("window_start", "window_end").agg(
-        F.sum(F.when(F.col("timing") == "EARLY", F.col("rows")).otherwise(0)).cast("bigint").alias("early"),
-        F.sum(F.when(F.col("timing") == "LATE", F.col("rows")).otherwise(0)).cast("bigint").alias("late_kept"),
-        F.sum(F.when(F.col("timing") == "DROPPED", F.col("rows")).otherwise(0)).cast("bigint").alias("dropped"),
-    )
-
-
 def order_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """(branch, message_id, type): what the archive and live branches each received."""
     prepare(spark)
@@ -259,10 +241,11 @@ def current_order_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_orders_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Live rows merged by id into a keyed live-state table."""
-    from streamledger.streaming.speed_layer import compact_live_state
-
-    return compact_live_state(spark, _speed_layer(spark, folder, branches=("live",)))
+    """One live row per order id with its latest update, merged batch by batch."""
+    work = fresh_dir(spark, "live-state")
+    handle = live_table.merge_batch(f"{work}/live", f"{work}/quarantine")
+    jobs.run(_topic(spark, folder, "order_msgs"), handle, f"{work}/checkpoint")
+    return live_table.read_live(spark, f"{work}/live")
 
 
 def archive_replay_roundtrip(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -53,7 +53,9 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: UTC labels, adaptive execution."""
+    """Settings every job relies on: UTC labels, adaptive execution, lenient JSON objects."""
     use_utc(spark)
+    # A key given twice in a JSON object is valid; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

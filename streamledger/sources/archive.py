@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +57,21 @@ def scan_archive(spark: SparkSession, root: str, pattern: str | None = None, mis
     return lines.select(rel.alias("file_name"), "value")
 
 
+def pane_file_name(window_start: Column, window_end: Column, pane: Column) -> Column:
+    """Archive file name of one pane of a window."""
+    iso = lambda ts: F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return F.concat(
+        F.lit("orders-"), iso(window_start), F.lit("-"), iso(window_end), F.lit("-pane-"), pane.cast("string")
+    )
+
+
+def read_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """(file_name, value) lines of the named archive files; no other folder is listed."""
+    folders = [f"{root}/file_name={quote(name, safe='')}" for name in names]
+    lines = spark.read.schema("value string, file_name string").option("basePath", root).text(folders)
+    return lines.select("file_name", "value")
+
+
 def archive_files(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """(file_name) of every archive file under ``root``, one row per file.
 
@@ -93,7 +108,19 @@ def archive_window_end(file_name: Column) -> Column:
 
 
 def archive_pane(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, NAME_PATTERN, 3).try_cast("int")
+    return F.regexp_extract(file_name, NAME_PATTERN, 3).try_cast("bigint")
+
+
+def is_last_pane(file_name: Column) -> Column:
+    """Whether the name marks its window's final pane."""
+    return file_name.rlike(rf"{NAME_PATTERN}-last")
+
+
+def is_archive_name(file_name: Column) -> Column:
+    """Whether a name tells window and pane in full, with nothing but a shard after them."""
+    window = archive_window_start(file_name).isNotNull() & archive_window_end(file_name).isNotNull()
+    shape = file_name.rlike(rf"^(.*/)?{NAME_PATTERN}(-last)?(-\d+-of-\d+)?$")
+    return shape & window & archive_pane(file_name).isNotNull()
 
 
 def with_archive_parts(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamledger.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
@@ -33,20 +34,21 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def subscribe(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: str | StructType = ENVELOPE
 ) -> DataFrame:
-    """A streaming DataFrame of the topic's envelopes.
+    """A streaming DataFrame of the topic's envelopes, or of rows of another ``schema``.
 
     Pair it with a checkpoint location on the writing side: that checkpoint
     is the subscription. ``max_files_per_trigger`` bounds a micro-batch.
     """
     folder, name = _folder_and_filter(path)
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
+    rows = reader.parquet(folder)
+    return rows.select(*ENVELOPE_COLUMNS) if schema is ENVELOPE else rows
 
 
 def subscribe_kafka(

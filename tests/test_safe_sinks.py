@@ -12,7 +12,8 @@ from streamledger.functions import columns, requests
 from streamledger.operators import ingest
 from streamledger.plans import streams
 from streamledger.sources import archive
-from streamledger.streaming import jobs, speed_layer
+from streamledger.streaming import jobs
+from streamledger.streaming.clock import PROGRESS, clock_before
 
 CUSTOMER = "first_name string, last_name string, country string, age int"
 
@@ -81,8 +82,8 @@ def test_a_missing_archive_is_an_error_and_stray_files_are_not(spark, tmp_path):
 def test_the_lateness_clock_ignores_time_zones(spark, tmp_path):
     """On the night clocks go back, an hour comes twice in local time."""
     path = str(tmp_path / "progress")
-    jobs.create_batch_table(spark, path, speed_layer.PROGRESS)
+    jobs.create_batch_table(spark, path, PROGRESS)
     micros = 1_729_990_800_000_000  # 2024-10-27T01:00Z, the second 02:00 in Berlin
-    jobs.write_batch(spark.createDataFrame([(micros,)], speed_layer.PROGRESS), path, 0)
-    clock = speed_layer._clock_before(spark, path, 1)
+    jobs.write_batch(spark.createDataFrame([(micros,)], PROGRESS), path, 0)
+    clock = clock_before(spark, path, 1)
     assert spark.range(1).select(F.unix_micros(F.timestamp_micros(F.lit(clock)))).first()[0] == micros
