@@ -42,11 +42,17 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 
     The table (a Parquet folder or a catalog table) is partitioned by
     ``writer`` and ``batch_id``: a replayed batch replaces its own partition,
-    and queries that share a table never touch each other's. A catalog table
-    without these columns is appended to; there, a batch that is replayed after
-    a crash between write and commit appears twice.
+    and queries that share a table never touch each other's. A plain Parquet table
+    without these columns gets each batch's files once (see ``tables.append_once``).
+    Tables of other kinds are appended to; there, a batch that is replayed after a
+    crash between write and commit appears twice.
     """
     spark, writer = rows.sparkSession, writer_id(rows.sparkSession)
+    keyed = not tables.is_path(table) and set(BATCH_KEYS) <= set(spark.table(table).columns)
+    location = None if keyed else tables.plain_location(spark, table)
+    if location is not None:
+        tables.append_once(rows, table, location, f"{writer}/{batch_id}")
+        return
     if tables.is_path(table):
         tagged = rows.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint")})
         out = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamledger.functions import columns, requests
 from streamledger.operators import ingest
 from streamledger.plans import streams
+from streamledger.sinks import tables
 from streamledger.sources import archive
 from streamledger.streaming import jobs
 from streamledger.streaming.clock import PROGRESS, clock_before
@@ -44,6 +45,44 @@ def test_a_plain_catalog_table_accepts_routed_rows(spark, sf0001, tmp_path):
     assert spark.table("plain_young").count() == expected["young"]
 
 
+class StopsAfterOneMove:
+    """Made-up storage trouble: the second file cannot be moved."""
+
+    def __init__(self, files):
+        self.files, self.moves = files, 0
+
+    def __getattr__(self, name):
+        return getattr(self.files, name)
+
+    def rename(self, source, target):
+        self.moves += 1
+        return self.moves < 2 and self.files.rename(source, target)
+
+
+@pytest.mark.parametrize("kind", ["catalog", "folder"])
+def test_a_plain_table_gets_each_batch_once(spark, tmp_path, monkeypatch, kind):
+    """A stop while files are moved, and batches that come again, leave no repeated row."""
+    table = "plain_rows" if kind == "catalog" else f"{tmp_path}/rows"
+    start = spark.createDataFrame([(-1, "there before")], "n int, name string").write
+    start.mode("overwrite").saveAsTable(table) if kind == "catalog" else start.parquet(table)
+    rows = spark.range(9).selectExpr("'x' AS name", "id AS n").repartition(3)
+    real = tables._file_system
+
+    def stopping(spark_session, path):
+        files, folder = real(spark_session, path)
+        return StopsAfterOneMove(files), folder
+
+    monkeypatch.setattr(tables, "_file_system", stopping)
+    with pytest.raises(OSError):
+        jobs.write_batch(rows, table, 0)
+    monkeypatch.setattr(tables, "_file_system", real)
+    for batch_id in (0, 0, 1, 0, 1):
+        jobs.write_batch(rows, table, batch_id)
+    got = tables.read_table(spark, table)
+    assert got.columns == ["n", "name"]
+    assert sorted(r.n for r in got.collect()) == sorted([-1, *range(9), *range(9)])
+
+
 def test_line_breaks_are_not_part_of_numbers_or_base64(spark):
     df = spark.createDataFrame([("19\n", "CAE\n"), ("19", "CAE="), ("", "\n")], "n string, b string")
     rows = df.select(columns.parse_int32(F.col("n")), columns.strict_base64_decode(F.col("b"))).collect()
