@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{3})?Z"
+#: Lines of one archive file that one task writes.
+LINES_PER_TASK = 1_000_000
 NAME_PATTERN = rf"orders-({ISO})-({ISO})-pane-(\d+)"
 
 
@@ -72,6 +74,18 @@ def read_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return lines.select("file_name", "value")
 
 
+def carried_lines(spark: SparkSession, root: str, moves: DataFrame) -> DataFrame:
+    """Lines of earlier panes under the names of the panes that repeat them.
+
+    ``moves`` has (earlier, file_name), one row for each window that fires; only the files
+    that it names are read.
+    """
+    names = [r["earlier"] for r in moves.select("earlier").collect()]
+    if not names:
+        return spark.createDataFrame([], "file_name string, value string")
+    return read_files(spark, root, names).toDF("earlier", "value").join(moves, "earlier").select("file_name", "value")
+
+
 def archive_files(spark: SparkSession, root: str, missing_ok: bool = False) -> DataFrame:
     """(file_name) of every archive file under ``root``, one row per file.
 
@@ -163,6 +177,19 @@ def latest_pane_lines(lines: DataFrame, files: DataFrame | None = None) -> DataF
     return parts.join(keep, "file_name", "left_semi")
 
 
+def dealt(lines: DataFrame, per_task: int = LINES_PER_TASK) -> DataFrame:
+    """Deal (file_name, value) lines to writing tasks: small files whole, busy ones in shares.
+
+    Creating files costs more than writing small ones, so they are spread over all shuffle
+    partitions instead of being gathered in few tasks. The size of each file is counted
+    first; no task gets much more than ``per_task`` lines of one file.
+    """
+    shares = lines.groupBy("file_name").agg(F.ceil(F.count("*") / per_task).alias("shares"))
+    count = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("value"), F.col("shares"))
+    return lines.join(shares, "file_name").repartition(count, "file_name", share).select("file_name", "value")
+
+
 def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Write (file_name, value) lines as the partitioned archive text dataset.
 

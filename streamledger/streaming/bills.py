@@ -128,14 +128,10 @@ def _archive_panes(spark: SparkSession, work: str, batch_id: int, kept: DataFram
     fired = read_batch_log(spark, f"{work}/bill", BILL).where(
         (F.col("batch_id") == batch_id) & F.col("timing").isNotNull()
     ).select(*WINDOW, pane(1).alias("file_name"), F.when(F.col("firings") > 1, pane(2)).alias("earlier"))
-    # One row per hour that fires: a few in a running stream.
-    earlier = [r["earlier"] for r in fired.where(F.col("earlier").isNotNull()).collect()]
     value = base64_line(F.col("data")).alias("value")
-    lines = kept.select(*WINDOW, value).join(fired, WINDOW).select("file_name", "value")
-    if earlier:
-        before = archive.read_files(spark, f"{work}/archive", earlier).toDF("earlier", "value")
-        lines = lines.unionByName(before.join(fired, "earlier").select("file_name", "value"))
-    archive.write_archive(lines.hint("rebalance", "file_name"), f"{work}/archive", mode="overwrite")
+    new = kept.select(*WINDOW, value).join(fired, WINDOW).select("file_name", "value")
+    earlier = archive.carried_lines(spark, f"{work}/archive", fired.where(F.col("earlier").isNotNull()))
+    archive.write_archive(archive.dealt(new.unionByName(earlier)), f"{work}/archive", mode="overwrite")
 
 
 def firings(spark: SparkSession, work: str) -> DataFrame:
