@@ -131,7 +131,8 @@ def _archive_panes(spark: SparkSession, work: str, batch_id: int, kept: DataFram
     value = base64_line(F.col("data")).alias("value")
     new = kept.select(*WINDOW, value).join(fired, WINDOW).select("file_name", "value")
     earlier = archive.carried_lines(spark, f"{work}/archive", fired.where(F.col("earlier").isNotNull()))
-    archive.write_archive(archive.dealt(new.unionByName(earlier)), f"{work}/archive", mode="overwrite")
+    lines = new.unionByName(earlier).hint("rebalance", "file_name")
+    archive.write_archive(lines, f"{work}/archive", mode="overwrite")
 
 
 def firings(spark: SparkSession, work: str) -> DataFrame:

@@ -57,7 +57,8 @@ def judged(folder):
         clock = after
 
 
-def test_lateness_decisions(spark, folder):
+def test_lateness_decisions(spark, sf0001):
+    folder = sf0001
     rows = [row for *_, out in judged(folder) for row in out]
     decisions = jobs.lateness_decisions(spark, folder)
     got = collections.Counter(map(tuple, decisions.collect()))
@@ -71,7 +72,8 @@ def test_lateness_decisions(spark, folder):
     }
 
 
-def test_hourly_bill_equals_replay_and_panes_accumulate(spark, folder):
+def test_hourly_bill_equals_replay_and_panes_accumulate(spark):
+    folder = data_folder("odd")
     expected, kept, firings = {}, collections.defaultdict(list), collections.Counter()
     panes = {}
     for number, clock, after, rows in judged(folder):
