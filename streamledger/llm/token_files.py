@@ -4,14 +4,15 @@ A record is
 
     8 bytes   length of the body, little-endian
     4 bytes   masked CRC-32 of those 8 bytes
-    body      the document id (8 bytes, signed), then 4 bytes per token id
+    body      the document id (8 bytes, signed), the bytes per token id (1 byte), the ids
     4 bytes   masked CRC-32 of the body
     1 byte    a line feed
 
 The line feed lets Spark's text writer produce the files, so they can lie in
 any store Spark writes to and a failed task leaves no part of a file behind.
 Checksums are masked (rotated and shifted by a constant) because bodies may
-hold checksums themselves. File names rise with the document ids.
+hold checksums themselves. A token id takes two bytes where the vocabulary allows it, and
+four otherwise. Files hold rising ranges of document ids.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from streamledger.llm.common import read_table, tokenizer_file, written
 from streamledger.llm.token_ids import encoder
 from streamledger.session import fresh_dir
 
-#: Text bytes that go to one file; records take about one and a half times as much.
+#: Text bytes that go to one file; records take about as much.
 FILE_BYTES = 24_000_000
 HEADER, FOOTER = 12, 5
 
@@ -45,9 +47,10 @@ def masked(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: bytes) -> bytes:
-    """One record."""
-    body = struct.pack("<q", doc_id) + ids
+def frame(doc_id: int, ids: bytes, width: int = 4) -> bytes:
+    """One record of token ids (4 bytes each), kept in ``width`` bytes each."""
+    kept = ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    body = struct.pack("<qB", doc_id, width) + kept
     size = struct.pack("<Q", len(body))
     return b"".join(
         [size, struct.pack("<I", masked(size)), body, struct.pack("<I", masked(body)), b"\n"]
@@ -63,7 +66,9 @@ def record_at(data: bytes | memoryview, offset: int) -> Record:
     body = bytes(data[offset + HEADER : end])
     if len(data) < end + FOOTER or struct.unpack_from("<I", data, end)[0] != masked(body):
         raise ValueError(f"damaged record at byte {offset}")
-    return Record(offset, end + FOOTER - offset, struct.unpack_from("<q", body)[0], body[8:])
+    doc_id, width = struct.unpack_from("<qB", body)
+    ids = body[9:] if width == 4 else np.frombuffer(body, "<u2", offset=9).astype("<u4").tobytes()
+    return Record(offset, end + FOOTER - offset, doc_id, ids)
 
 
 def records(data: bytes) -> Iterator[Record]:
@@ -89,12 +94,14 @@ def write_sequences(docs: DataFrame, path: str, vocabulary: str, end_id: int | N
     def run(batches):
         import pyarrow as pa
 
-        encode = encoder(vocabulary).encode
+        tool = encoder(vocabulary)
+        encode = tool.encode
+        width = 2 if max(tool.tokenizer.get_vocab_size(), end_id or 0) <= 1 << 16 else 4
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
                 framed = [
-                    frame(i.as_py(), encode(t.as_py()) + end)
+                    frame(i.as_py(), encode(t.as_py()) + end, width)
                     for i, t in zip(part.column(0), part.column(1))
                 ]
                 # The line feed of each record is the writer's.
@@ -155,8 +162,8 @@ def build_index(spark: SparkSession, path: str) -> DataFrame:
     )
     index = written(rows, "offset-index")
     # One row per file, not per record, meets in this window.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("ids_before"))
     return index.join(files, "file").select(
         "doc_id", (F.col("ids_before") + F.col("start_in_file")).alias("start"),

@@ -73,6 +73,14 @@ def test_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_file_names_do_not_order_the_index(spark, tmp_path):
+    """As text, the name of file 100,000 comes before that of file 99,999."""
+    for name, doc_id in (("part-99999-a.txt", 1), ("part-100000-a.txt", 2)):
+        (tmp_path / name).write_bytes(token_files.frame(doc_id, np.arange(3, dtype="<u4").tobytes(), width=2))
+    index = token_files.build_index(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.start, r.n_tokens) for r in index} == {(1, 0, 3), (2, 3, 3)}
+
+
 def test_damage_is_found():
     data = bytearray(token_files.frame(1, b"abcd") + token_files.frame(2, b""))
     assert [r.doc_id for r in token_files.records(bytes(data))] == [1, 2]
