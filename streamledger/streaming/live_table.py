@@ -65,12 +65,12 @@ def merge_live(rows: DataFrame, batch_id: int, table: str, buckets: int = BUCKET
     try:
         touched = [r[0] for r in new.select(bucket).distinct().collect()]
         old = _read_buckets(spark, table, {b: before[b] for b in touched if b in before})
-        merged = old.unionByName(new).groupBy("id").agg(
+        # One shuffle, by bucket, serves both the merge and the write.
+        dealt = old.unionByName(new).withColumn("bucket", bucket).repartition(buckets, "bucket")
+        merged = dealt.groupBy("bucket", "id").agg(
             F.max("update_ms").alias("update_ms"), F.sum("messages").alias("messages")
         )
-        merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").mode(
-            "overwrite"
-        ).parquet(f"{table}/rows/version={batch_id}")
+        merged.write.partitionBy("bucket").mode("overwrite").parquet(f"{table}/rows/version={batch_id}")
     finally:
         new.unpersist()
     after = before | dict.fromkeys(touched, batch_id)
