@@ -22,8 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{3})?Z"
-#: Lines of one archive file that one task writes.
-LINES_PER_TASK = 1_000_000
 NAME_PATTERN = rf"orders-({ISO})-({ISO})-pane-(\d+)"
 
 
@@ -177,16 +175,21 @@ def latest_pane_lines(lines: DataFrame, files: DataFrame | None = None) -> DataF
     return parts.join(keep, "file_name", "left_semi")
 
 
-def dealt(lines: DataFrame, per_task: int = LINES_PER_TASK) -> DataFrame:
+def dealt(lines: DataFrame) -> DataFrame:
     """Deal (file_name, value) lines to writing tasks: small files whole, busy ones in shares.
 
     Creating files costs more than writing small ones, so they are spread over all shuffle
-    partitions instead of being gathered in few tasks. The size of each file is counted
-    first; no task gets much more than ``per_task`` lines of one file.
+    partitions instead of being gathered in few tasks. The size of each file is added up
+    first; a share is about as large as Spark's advisory partition size.
     """
-    shares = lines.groupBy("file_name").agg(F.ceil(F.count("*") / per_task).alias("shares"))
-    count = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("value"), F.col("shares"))
+    spark = lines.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    shares = lines.groupBy("file_name").agg(
+        F.ceil((F.sum(F.octet_length("value").cast("long")) + 1) / size).alias("shares")
+    )
+    share = F.pmod(F.xxhash64("value"), F.coalesce("shares", F.lit(1)))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return lines.join(shares, "file_name").repartition(count, "file_name", share).select("file_name", "value")
 
 
