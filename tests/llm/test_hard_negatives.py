@@ -5,7 +5,7 @@ import math
 import pytest
 
 from streamledger.llm import hard_negatives as module
-from streamledger.llm.hard_negatives import embedding_hard_negatives, hard_negatives
+from streamledger.llm.hard_negatives import hard_negatives
 
 
 def plain_negatives(rows, anchors, positives=5, negatives=10):
@@ -35,9 +35,11 @@ def test_equals_search_of_every_window(spark, sf0001, scale, blocks, monkeypatch
     folder = sf0001.replace("sf0.001", scale)
     monkeypatch.setattr(module, "ROWS", blocks[0])
     monkeypatch.setattr(module, "ANCHORS", blocks[1])
-    table = [r for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect() if usable(r)]
-    rows = {r.vec_id: ((r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label, r.embedding) for r in table}
-    got = embedding_hard_negatives(spark, folder).collect()
+    # Noisy labels put close rows under different ones.
+    moved = "if(vec_id % 7 = 0, (label + 1) % 10, label)"
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").selectExpr("vec_id", "embedding", f"{moved} AS label")
+    rows = {r.vec_id: (r.label, r.embedding) for r in vectors.collect() if usable(r)}
+    got = hard_negatives(vectors, vectors.where("vec_id % 100 = 0")).collect()
     assert len(got) == len(set(got)) > 0
     assert {tuple(r) for r in got} == plain_negatives(rows, [i for i in rows if i % 100 == 0])
 
