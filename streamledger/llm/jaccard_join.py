@@ -8,7 +8,10 @@ Jaccard distance is a metric, and the join uses it as one:
    pivot can tell them apart. A pigeonhole signature first finds the points
    that can have a partner at all: the n-gram space is cut into more parts
    than two linked sets can differ in, so linked sets agree on a whole part.
-   Points that agree on a part end up in one region.
+   Points that agree on a part by chance, as texts with a common passage do,
+   are told apart by parity sketches, whose distance never exceeds the number
+   of n-grams in which two sets differ. Points that still may be linked,
+   through any number of others, form a region.
 3. A region that is too large for one task is cut into Voronoi cells around
    pivots. A point also goes to each cell whose pivot is at most twice the
    link radius farther than its nearest one; by the triangle inequality its
@@ -34,6 +37,11 @@ from streamledger.llm.components import components
 #: A region of more documents or n-grams is cut again before it goes to one task.
 REGION_DOCS = 6_000
 REGION_GRAMS = 4_000_000
+#: Sketches are compared among up to so many sets that share a key. More sets
+#: than that stay together, and their region is cut by its pivots.
+KEY_SETS = 512
+#: Most 64-bit words of a sketch.
+SKETCH_WORDS = 64
 #: In memory, cells of up to so many sets are compared directly.
 CELL_DOCS = 1_500
 #: A region is cut around at most so many pivots at once.
@@ -64,6 +72,28 @@ def set_code(grams: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(mix(grams))) if len(grams) else 0
 
 
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of a set's n-grams falls on them.
+
+    An n-gram that only one of two sets holds changes one bit, so sketches
+    differ in at most as many bits as their sets do in n-grams. The number of
+    words is a power of two that gives each n-gram two bits or more, so that
+    few sets seem closer than they are.
+    """
+    words = 4
+    while words < SKETCH_WORDS and 32 * words < len(grams):
+        words *= 2
+    # The low bits choose the place: a sketch folded in half is the shorter sketch.
+    place = (mix(grams + np.uint64(3)) % np.uint64(64 * words)).astype(np.int64)
+    odd = (np.bincount(place, minlength=64 * words) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch of the same set with fewer words."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 class Signatures:
     """Keys that two sets have in common whenever they are linked.
 
@@ -126,14 +156,17 @@ class Signatures:
 
 
 def _describe(width: int, num: int, den: int):
-    """Arrow batches of (id, text, n_bytes) to these without text, and n_grams, set_id, set_check, keys."""
+    """Arrow batches of (id, text, n_bytes) to these without text, and what describes the text's set.
+
+    That is n_grams, set_id, set_check, keys and sketch.
+    """
 
     def run(batches):
         import pyarrow as pa
 
         signatures, seen = Signatures(num, den), set()
         for batch in batches:
-            n, ids, checks, keys, ends = [], [], [], [], [0]
+            n, ids, checks, keys, ends, sketches = [], [], [], [], [0], []
             for text in batch.column(1):
                 grams = gram_set(text.as_py(), width)
                 n.append(len(grams))
@@ -144,6 +177,7 @@ def _describe(width: int, num: int, den: int):
                 seen.add(ids[-1])
                 keys.append(signatures.keys(grams if new else grams[:0]))
                 ends.append(ends[-1] + len(keys[-1]))
+                sketches.append(parity_sketch(grams).tobytes() if len(keys[-1]) else None)
             flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -153,13 +187,117 @@ def _describe(width: int, num: int, den: int):
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                    pa.array(sketches, pa.binary()),
                 ],
-                names=["id", "n_bytes", "n_grams", "set_id", "set_check", "keys"],
+                names=["id", "n_bytes", "n_grams", "set_id", "set_check", "keys", "sketch"],
             )
 
     return run
 
 
+def may_link(sizes: np.ndarray, sketches: list[np.ndarray | None], num: int, den: int) -> np.ndarray:
+    """For each set the smallest index that it may be linked with, through any number of others.
+
+    A set without a sketch may be linked with all.
+    """
+    label = np.arange(len(sizes))
+    if any(s is None for s in sketches):
+        return np.zeros_like(label)
+    words = min(map(len, sketches))
+    bits = np.stack([folded(s, words) for s in sketches])
+    for i in range(len(sizes) - 1):
+        apart = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        most = (den - num) * (sizes[i + 1 :] + sizes[i]) // (den + num)
+        roots = np.unique(label[np.r_[i, i + 1 + np.flatnonzero(apart <= most)]])
+        if len(roots) > 1:
+            label[np.isin(label, roots)] = roots[0]
+    return label
+
+
+def _meetings(num: int, den: int):
+    """Arrow batches of the sets that share a key to pairs (a, b) that hold those together that may be linked."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            groups, found = batch.column(0), []
+            members = groups.flatten()
+            ids, sizes = (members.field(k).to_numpy() for k in ("set_id", "n_grams"))
+            sketches = [None if s is None else np.frombuffer(s, np.uint64) for s in members.field("sketch").to_pylist()]
+            ends = np.cumsum(groups.value_lengths().to_numpy())
+            for start, end in zip(np.r_[0, ends[:-1]], ends, strict=True):
+                label = may_link(sizes[start:end], sketches[start:end], num, den)
+                joined = np.flatnonzero(label != np.arange(end - start))
+                found.append(np.stack([ids[start + joined], ids[start + label[joined]]]))
+            pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.empty((2, 0), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    return run
+
+
+def _possible_links(described: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (a, b) of sets that chain together all sets that may be linked."""
+    # Dealt out by key once, for the groups and for the join with them.
+    # Both skip nulls alike, or Spark would not share the shuffle.
+    keyed = described.select(F.explode("keys").alias("key"), "set_id").where(
+        "key IS NOT NULL AND set_id IS NOT NULL"
+    ).repartition("key").distinct()
+    # Near copies share many keys; one key stands for all that the same sets hold.
+    groups = (
+        keyed.groupBy("key")
+        .agg(
+            F.min("set_id").alias("first"),
+            F.max("set_id").alias("last"),
+            F.count("*").alias("held"),
+            F.bit_xor(F.xxhash64("set_id")).alias("members"),
+        )
+        .where("first < last")
+        .groupBy("first", "last", "held", "members")
+        .agg(F.min("key").alias("key"))
+    )
+    meeting = written(keyed.join(groups.select("key", "first", "held"), "key"), "meetings")
+    one = F.struct("n_grams", "sketch")
+    sketches = (
+        described.where("sketch IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.min(one).alias("low"), F.max(one).alias("high"))
+        # Two sets with one code, should that happen, are not told apart here.
+        .select("set_id", "low.n_grams", F.when(F.col("low") == F.col("high"), F.col("low.sketch")).alias("sketch"))
+    )
+    compared = (
+        meeting.where(F.col("held") <= KEY_SETS)
+        .join(sketches, "set_id")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("set_id", "n_grams", "sketch")).alias("sets"))
+        .select("sets")
+        .mapInArrow(_meetings(num, den), "a long, b long")
+    )
+    crowds = meeting.where((F.col("held") > KEY_SETS) & (F.col("set_id") != F.col("first")))
+    return compared.union(crowds.select("set_id", "first")).distinct()
+
+
+def _with_ids(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``source`` whose id may be among ``ids``, before they are shuffled.
+
+    The ids are marked in a bitmap of 2^27 bits, at most 4,096 rows of 4 kB.
+    Rows that share a bit with another id pass too; a join has to follow.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 27))
+    bitmap = ids.groupBy(F.shiftright(place, 15).alias("page")).agg(
+        F.bitmap_construct_agg(F.pmod(place, F.lit(1 << 15))).alias("bits")
+    )
+    byte = F.substring("bits", F.pmod(F.shiftright(place, 3), F.lit(1 << 12)).cast("int") + 1, F.lit(1))
+    marked = F.conv(F.hex(byte), 16, 10).cast("int")
+    bit = F.pmod(place, F.lit(8)).cast("int")
+    return (
+        source.withColumn("page", F.shiftright(place, 15))
+        .join(F.broadcast(bitmap), "page")
+        .where(F.pmod(F.floor(marked / F.pow(F.lit(2), bit)), F.lit(2)) == 1)
+        .select(*source.columns)
+    )
+
+
 def _sets(width: int):
     """Arrow batches of (region, set_id, text) to (region, id, n_grams, grams).
 
@@ -435,27 +573,11 @@ def jaccard_classes(
     described = written(
         source.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInArrow(
             _describe(width, num, den),
-            "id long, n_bytes long, n_grams long, set_id long, set_check long, keys array<long>",
+            "id long, n_bytes long, n_grams long, set_id long, set_check long, keys array<long>, sketch binary",
         ),
         "gram-sets",
     )
-    # Dealt out by key once, for the minima and for the join with them.
-    # Both skip nulls alike, or Spark would not share the shuffle.
-    keyed = described.select(F.explode("keys").alias("key"), "set_id").where(
-        "key IS NOT NULL AND set_id IS NOT NULL"
-    ).repartition("key")
-    contested = (
-        keyed.groupBy("key")
-        .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-        .where("first < last")
-    )
-    meets = (
-        keyed.join(contested, "key")
-        .where("set_id <> first")
-        .select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-        .distinct()
-    )
-    regions = components(meets).select(F.col("node").alias("set_id"), F.col("root").alias("region"))
+    regions = components(_possible_links(described, num, den)).select(F.col("node").alias("set_id"), F.col("root").alias("region"))
 
     same = (
         described.where("n_grams > 0")
@@ -465,6 +587,7 @@ def jaccard_classes(
     crowded = written(
         same.join(regions, "set_id").withColumnRenamed("first_id", "id"), "crowded"
     )
+    source = _with_ids(source, crowded.select("id"))
     # Texts go to their region's task as they are: they take less room than their n-grams.
     wide = crowded.groupBy("region").agg(
         F.count("*").alias("docs"), F.sum("n_grams").alias("total"), F.sum("n_bytes").alias("size")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from streamledger.llm.jaccard_join import jaccard_classes
+from streamledger.llm.jaccard_join import folded, jaccard_classes, may_link, parity_sketch
 
 SCHEMA = "doc_id long, text string, id string, region string"
 
@@ -100,3 +101,21 @@ def test_a_large_group_of_near_copies(spark):
     df = spark.createDataFrame([(a, b, "x", None) for a, b in rows], SCHEMA)
     got = jaccard_classes(df, width=1, percent=90, region_docs=40)
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute(rows, 1, 90)
+
+
+def test_sketches_never_part_linked_sets_and_part_most_others():
+    """Made-up sets of all sizes: partners at the limit of 0.8 stay together, halves in common do not."""
+    draw = np.random.default_rng(5)
+    for size in (1, 5, 40, 130, 700, 9_000):
+        base = draw.integers(1, 1 << 63, size, dtype=np.uint64)
+        near, half = base[size // 5 :], base.copy()
+        half[: size // 2] = draw.integers(1, 1 << 63, size // 2, dtype=np.uint64)
+        sets = [base, near, half]
+        sketches = [parity_sketch(x) for x in sets]
+        label = may_link(np.array([len(x) for x in sets]), sketches, 4, 5)
+        assert label[1] == 0
+        if 40 <= size <= 700:
+            assert label[2] == 2
+        words = len(sketches[0]) // 2
+        changed = np.bitwise_count(folded(sketches[0], words) ^ folded(parity_sketch(near), words)).sum()
+        assert changed <= size // 5
