@@ -277,23 +277,25 @@ def _possible_links(described: DataFrame, num: int, den: int) -> DataFrame:
     return compared.union(crowds.select("set_id", "first")).distinct()
 
 
-def _with_ids(source: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``source`` whose id may be among ``ids``, before they are shuffled.
+def _with_ids(source: DataFrame, ids: DataFrame, id_column: str = "id", among: bool = True) -> DataFrame:
+    """Rows of ``source`` whose id may be among ``ids``, or with ``among=False`` the others.
 
-    The ids are marked in a bitmap of 2^27 bits, at most 4,096 rows of 4 kB.
-    Rows that share a bit with another id pass too; a join has to follow.
+    Nothing of ``source`` is shuffled. The ids are marked in a bitmap of 2^27 bits, at most
+    4,096 rows of 4 kB. Rows that share a bit with another id count as marked too; a join has
+    to follow where that matters.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 27))
-    bitmap = ids.groupBy(F.shiftright(place, 15).alias("page")).agg(
-        F.bitmap_construct_agg(F.pmod(place, F.lit(1 << 15))).alias("bits")
+    place = F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(1 << 27))
+    bitmap = ids.groupBy(F.shiftright(place, 15).alias("_page")).agg(
+        F.bitmap_construct_agg(F.pmod(place, F.lit(1 << 15))).alias("_bits")
     )
-    byte = F.substring("bits", F.pmod(F.shiftright(place, 3), F.lit(1 << 12)).cast("int") + 1, F.lit(1))
+    byte = F.substring("_bits", F.pmod(F.shiftright(place, 3), F.lit(1 << 12)).cast("int") + 1, F.lit(1))
     marked = F.conv(F.hex(byte), 16, 10).cast("int")
     bit = F.pmod(place, F.lit(8)).cast("int")
+    found = F.coalesce(F.pmod(F.floor(marked / F.pow(F.lit(2), bit)), F.lit(2)) == 1, F.lit(False))
     return (
-        source.withColumn("page", F.shiftright(place, 15))
-        .join(F.broadcast(bitmap), "page")
-        .where(F.pmod(F.floor(marked / F.pow(F.lit(2), bit)), F.lit(2)) == 1)
+        source.withColumn("_page", F.shiftright(place, 15))
+        .join(F.broadcast(bitmap), "_page", "inner" if among else "left")
+        .where(found if among else ~found)
         .select(*source.columns)
     )
 
@@ -623,6 +625,15 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """Documents without their near duplicates; the smallest id of a class stays."""
-    kept = jaccard_classes(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents without their near duplicates; the smallest id of a class stays.
+
+    Texts stay where they are: a bitmap of the ids that go is sent to them. Only the few
+    documents that stay and share a bit with one that goes are looked up by a join.
+    """
+    first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
+    judged = written(jaccard_classes(docs).groupBy("doc_id").agg(first), "first-of-class")
+    gone, kept = judged.where("NOT first").select("doc_id"), judged.where("first").select("doc_id")
+    unsure = written(_with_ids(kept, gone, "doc_id"), "unsure")
+    apart = _with_ids(docs.where("doc_id IS NOT NULL"), gone, "doc_id", among=False)
+    looked_up = _with_ids(docs, unsure, "doc_id").join(unsure, "doc_id", "left_semi").select(docs.columns)
+    return apart.union(looked_up)

@@ -8,7 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from streamledger.llm.jaccard_join import folded, jaccard_classes, may_link, parity_sketch
+from streamledger.llm.jaccard_join import (
+    _with_ids, folded, jaccard_classes, keep_one_of_each_class, may_link, parity_sketch,
+)
 
 SCHEMA = "doc_id long, text string, id string, region string"
 
@@ -119,3 +121,39 @@ def test_sketches_never_part_linked_sets_and_part_most_others():
         words = len(sketches[0]) // 2
         changed = np.bitwise_count(folded(sketches[0], words) ^ folded(parity_sketch(near), words)).sum()
         assert changed <= size // 5
+
+
+def shuffled_bytes(plan):
+    """Bytes that the shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+def test_texts_are_not_shuffled_to_drop_copies(spark):
+    """Made-up texts of random numbers; every fourth is a copy of the one before."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(200):
+        copy = i % 4 == 3
+        rows.append((i, rows[-1][1] if copy else " ".join(str(rng.random()) for _ in range(300))))
+    rows += [(None, "no id"), (7, "another text under an id that goes"), (8, "another text under an id that stays")]
+    kept = keep_one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [r for r in rows if r[0] is not None and (r[0] % 4 != 3 or r[0] == 7)]
+    assert sorted(map(tuple, kept.collect())) == sorted(expected)
+    # Pages of the bitmap are all that moves: 4 kB for each id that goes, however long its text.
+    assert shuffled_bytes(kept._jdf.queryExecution().executedPlan()) < sum(len(r[1]) for r in rows) / 3
+
+
+def test_ids_are_found_or_left_out_by_bitmap(spark):
+    docs = spark.range(5000).withColumnRenamed("id", "doc_id")
+    some = docs.where("doc_id % 7 = 0")
+    inside = {r.doc_id for r in _with_ids(docs, some, "doc_id").collect()}
+    outside = {r.doc_id for r in _with_ids(docs, some, "doc_id", among=False).collect()}
+    assert inside >= set(range(0, 5000, 7)) and inside | outside == set(range(5000)) and not inside & outside
+    assert _with_ids(docs, some.where("false"), "doc_id", among=False).count() == 5000
