@@ -11,7 +11,8 @@ WORD = 64
 
 def _places(keys: np.ndarray, level: int, words: int) -> np.ndarray:
     salt = mix(np.array([level + 1], np.uint64))
-    return mix(keys.astype(np.uint64) ^ salt) % np.uint64(words * WORD)
+    # Mixed once, some keys share their last bits under every salt, and no level would part them.
+    return mix(mix(keys.astype(np.uint64) ^ salt)) % np.uint64(words * WORD)
 
 
 def build(keys: np.ndarray) -> list[np.ndarray]:
