@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 
 import numpy as np
@@ -12,17 +13,23 @@ from streamledger.llm.common import worker_state
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 500_000
 PROBES = ["a b", " a\n\tb ", "The end.  It's 42\r\nok"]
-#: Vocabularies that tell capitals apart or join letters and stops show it in one of these.
-STEM_PROBES = [("The", "the", ""), ("END.", "end", "."), ("Words,", "words", ","), ("I.", "i", ".")]
+#: Latin letters, then other signs. Left out are the capital dotted I, whose small form ends in
+#: a mark, and apostrophes, which vocabularies may join with letters.
+FORM = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Vocabularies that tell capitals apart or join letters and signs show it in one of these.
+STEM_PROBES = ["The", "END.", "Words,", "I.", "Été", "Straße$%", "łódź***"]
+#: The characters that byte-level vocabularies write for the bytes of a word.
+BYTE_SIGNS = {b: 256 + 33 + i for i, b in enumerate([*range(127, 161), 173])}
 
 
-class Encoder:
+class Encoder(dict):
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     Where the vocabulary drops white space, no token reaches across it, so a
     text's ids are its words' ids in a row and each distinct word is encoded
-    once. Other vocabularies encode whole texts. Where capitals and stops do
-    not matter to the letters of a word, its forms are encoded once, too.
+    once; the encoder maps words to their ids. Other vocabularies encode whole
+    texts. Where capitals and signs do not matter to the letters of a word, its
+    forms are encoded once, too.
     """
 
     def __init__(self, path: str):
@@ -30,56 +37,45 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.by_word = all(
-            self.whole([p])[0] == b"".join(self.whole(p.split())) for p in PROBES
-        )
+        self.by_word = all(self.whole(p) == b"".join(map(self.whole, p.split())) for p in PROBES)
         self.by_stem = all(
-            self.whole([whole])[0] == self.merged(stem.encode()) + b"".join(self.whole([stop]))
-            for whole, stem, stop in STEM_PROBES
+            self.whole(p) == self.merged(stem.lower().encode()) + self.whole(signs)
+            for p in STEM_PROBES for stem, signs in [FORM.fullmatch(p).groups()]
         )
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, "<u4").tobytes()
 
     def merged(self, stem: bytes) -> bytes:
-        """Ids of small ASCII letters, which need no more than the vocabulary's merges."""
-        ids = [t.id for t in self.tokenizer.model.tokenize(stem.decode())]
+        """Ids of small Latin letters, which need no more than the vocabulary's merges."""
+        signs = stem.decode() if stem.isascii() else stem.decode("latin-1").translate(BYTE_SIGNS)
+        ids = [t.id for t in self.tokenizer.model.tokenize(signs)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if not self.by_word:
-            return self.whole([text])[0]
-        words = text.encode("utf-8", "replace").split()
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) + 2 * len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(words)
-            self.learn(new)
-        return b"".join(map(known.__getitem__, words))
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode new words; forms of a word in capitals or before a stop are put together."""
-        known = self.known
-        forms = {w: self.parts(w) for w in words} if self.by_stem else {w: (w, b"") for w in words}
-        new = {part for form in forms.values() for part in form if part not in known}
-        if self.by_stem:
-            known.update((w, self.merged(w)) for w in new if w.isalpha() and w.islower())
-            new = [w for w in new if w not in known]
-        known.update(zip(new, self.whole([w.decode("utf-8", "replace") for w in new])))
-        for word, (stem, stop) in forms.items():
-            known[word] = known[stem] + known[stop]
-
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, bytes]:
-        """Stem in lower case and final stop of a word of ASCII letters; other words stay whole."""
-        stem, stop = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-        return (stem.lower(), stop) if stem.isalpha() else (word, b"")
+            return self.whole(text)
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode a new word; its forms in capitals or before signs are put together."""
+        if self.by_stem and word.isalpha():
+            small, signs = word.lower(), b""
+        else:
+            text = word.decode("utf-8", "replace")
+            form = FORM.fullmatch(text) if self.by_stem else None
+            if form is None:
+                self[word] = ids = self.whole(text)
+                return ids
+            small, signs = form[1].lower().encode(), form[2].encode()
+        ids = self.merged(word) if small == word else self[small] + (self[signs] if signs else b"")
+        self[word] = ids
+        return ids
 
 
 def encoder(path: str) -> Encoder:

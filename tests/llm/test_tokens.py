@@ -54,6 +54,18 @@ def test_encoder_equals_the_library(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == expected, text
 
 
+def test_forms_of_latin_words_are_put_together():
+    """Every Latin letter and its capital, before signs; only the signs need the whole tokenizer."""
+    path = tokenizer_file("word_bpe_49k.json")
+    own, library = Encoder(path), Encoder(path).whole
+    letters = [c for c in map(chr, range(0xC0, 0x180)) if c not in "×÷İ"]
+    words = [w for c in letters for w in (c, f"Na{c}ve", f"co{c}t$%,")]
+    asked, whole = [], own.whole
+    own.whole = lambda text: asked.append(text) or whole(text)
+    assert [own.encode(w) for w in words] == [library(w) for w in words]
+    assert asked == ["$%,"]
+
+
 def test_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
