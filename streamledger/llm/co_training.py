@@ -153,17 +153,18 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
 
     def run(texts: pd.Series, languages: pd.Series, sources: pd.Series) -> pd.Series:
         text, page = _features(texts, languages, sources)
-        return pd.Series(list(np.c_[text, page]))
+        return pd.Series([row.tobytes() for row in np.c_[text, page]])
 
     sample = rows.join(F.broadcast(chosen), "doc_id").select(
         "doc_id", F.coalesce("label", F.lit(-1)).alias("label"),
-        F.pandas_udf(run, "array<double>")("text", "lang", "source").alias("x"),
+        # As bytes, since the driver would hold an object for every number of an array.
+        F.pandas_udf(run, "binary")("text", "lang", "source").alias("x"),
     )
     sample = sample.toPandas().sort_values("doc_id")
     label = sample["label"].to_numpy()
     if (label >= 0).sum() < 8 or len(set(label[label >= 0])) < 2:
         return None
-    x = np.stack(sample["x"])
+    x = np.frombuffer(b"".join(sample["x"])).reshape(len(sample), -1)
     return co_train(x[:, :TEXT_FEATURES], x[:, TEXT_FEATURES:], label)
 
 

@@ -39,6 +39,15 @@ def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def gathered(df: DataFrame, rows: int, most: int = 100_000) -> DataFrame:
+    """``df``, a table of ``rows`` short rows, in one partition if these are at most ``most``.
+
+    Its groups and joins then need no shuffles, each of which would start a task for every
+    shuffle partition and keep the driver busy. A larger table stays spread out.
+    """
+    return df.coalesce(1) if rows <= most else df
+
+
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
     """A value made once in each Python worker process and kept between tasks.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamledger.llm.common import written
+from streamledger.llm.common import gathered, written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     component is a star around its smallest node. The number of rounds grows
     with the logarithm of the longest path. Minima are combined before the
     shuffle, so a node with very many neighbours is no burden. Self-links and
-    repeated edges are allowed; rows with a null end are ignored.
+    repeated edges are allowed; rows with a null end are ignored. A small
+    graph is worked on in one task.
     """
     tree = written(
         edges.where("a <> b")
@@ -24,31 +25,32 @@ def components(edges: DataFrame) -> DataFrame:
         .distinct(),
         "components",
     )
-    state = None
+    state, rows = None, tree.count()
     while True:
-        both = tree.union(tree.select("v", "u"))
+        tree = gathered(tree, rows)
+        both = gathered(tree.union(tree.select("v", "u")), rows)
         nearest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         upper = (
             tree.select(F.col("v").alias("u"), F.col("u").alias("far"))
             .join(nearest, "u")
             .select(F.col("far").alias("u"), F.col("m").alias("v"))
             .union(nearest.where("u <> m"))
-            .distinct()
         )
+        upper = gathered(upper, rows).distinct()
         lowest = upper.groupBy("u").agg(F.min("v").alias("m"))
         lower = (
             upper.join(lowest, "u")
             .where("v <> m")
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(lowest)
-            .distinct()
         )
-        tree = written(lower, "components")
+        tree = written(gathered(lower, rows).distinct(), "components")
         last, state = state, tree.agg(
             F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
         ).first()
         if state == last:
             break
+        rows = state[0]
     return tree.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         tree.select("v", "v").distinct()
     )

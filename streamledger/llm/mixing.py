@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm.common import read_table, written
+from streamledger.llm.common import gathered, read_table, written
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Shares are wanted in proportion to the tokens to this power: below 1, small ones gain.
@@ -90,30 +90,34 @@ def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
     Rounds end when no share is off by more than TOLERANCE of itself, or after
     MAX_ROUNDS, as for targets that contradict each other.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    rows, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    cells = gathered(cells, rows)
     wanted = wanted_shares(cells, targets)
     most = wanted.where("share > 0").agg(F.min(F.col("own") / F.col("share"))).first()[0]
     kept = min(keep, 1.0 if most is None else most)
-    fitted = cells.withColumn("probability", F.lit(kept))
+    fitted = cells.select(*DIMENSIONS, "tokens", F.lit(kept).alias("probability"))
+    for d in DIMENSIONS:
+        shares = wanted.where(F.col("dimension") == d).select("value", F.col("share").alias(f"_{d}"))
+        fitted = fitted.join(shares, F.col(d).eqNullSafe(F.col("value"))).drop("value")
+    cells_with_shares = [c for c in fitted.columns if c != "probability"]
+    fitted = gathered(written(fitted, "raked"), rows)
     for turn in range(MAX_ROUNDS):
         fitted = fitted.withColumns({"_off": F.lit(0.0), "_short": F.lit(1.0), "_over": F.lit(1.0)})
         for d in DIMENSIONS:
             now = fitted.groupBy(F.col(d).alias("_value")).agg(
-                F.sum(F.col("tokens") * F.col("probability")).alias("_now")
+                F.sum(F.col("tokens") * F.col("probability")).alias("_now"), F.max(f"_{d}").alias("_share")
             )
-            steps = now.join(
-                wanted.where(F.col("dimension") == d), F.col("_value").eqNullSafe(F.col("value"))
-            ).select(
+            steps = now.select(
                 "_value",
-                F.when(F.col("_now") > 0, F.col("share") * (kept * total) / F.col("_now")).otherwise(1.0).alias("_step"),
+                F.when(F.col("_now") > 0, F.col("_share") * (kept * total) / F.col("_now")).otherwise(1.0).alias("_step"),
             )
             raised = F.col("probability") * F.col("_step")
             fitted = fitted.join(steps, F.col(d).eqNullSafe(F.col("_value"))).select(
-                *DIMENSIONS, "tokens", F.least(F.lit(1.0), raised).alias("probability"),
+                *cells_with_shares, F.least(F.lit(1.0), raised).alias("probability"),
                 F.greatest("_off", F.abs(F.col("_step") - 1)).alias("_off"),
                 F.greatest("_short", "_step").alias("_short"), F.greatest("_over", raised).alias("_over"),
             )
-        fitted = written(fitted, "raked")
+        fitted = gathered(written(fitted, "raked"), rows)
         off, short, over = fitted.agg(F.max("_off"), F.max("_short"), F.max("_over")).first()
         fitted = fitted.drop("_off", "_short", "_over")
         if off is None or off <= TOLERANCE:
@@ -122,7 +126,9 @@ def rake(cells: DataFrame, targets: DataFrame, keep: float = KEEP) -> DataFrame:
         if turn >= SETTLING_ROUNDS and over > 1 + TOLERANCE:
             kept *= max(1 / short, 0.9)
     held = fitted.agg(F.sum(F.col("tokens") * F.col("probability"))).first()[0] or 1.0
-    return fitted.withColumn("factor", F.col("probability") * (total / held))
+    return fitted.select(
+        *DIMENSIONS, "tokens", "probability", (F.col("probability") * (total / held)).alias("factor")
+    )
 
 
 def mix_documents(docs: DataFrame, targets: DataFrame | None = None, keep: float = KEEP) -> DataFrame:
@@ -138,6 +144,7 @@ def mix_documents(docs: DataFrame, targets: DataFrame | None = None, keep: float
     size = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)).cast("long")
     rows = docs.drop(*added).withColumns({"topic": topic(), "n_tokens": size})
     cells = written(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    cells = gathered(cells, cells.count())
     fitted = written(rake(cells, flattened_targets(cells) if targets is None else targets, keep), "mix")
     fitted = fitted.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], "factor", "probability")
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix")), F.lit(1 << 40)) / (1 << 40)
